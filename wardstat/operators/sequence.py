@@ -94,7 +94,5 @@ def running_totals(df: DataFrame, entity: str, chunk: Column, order: list[Column
     offsets = chunks.select("_ek", "_ch", *[
         F.coalesce(F.sum(f"_t_{v}").over(across), F.lit(0)).alias(f"_b_{v}") for v in values])
     joined = level1.join(offsets, on=["_ek", "_ch"], how="inner")
-    out = joined.select(*[c for c in joined.columns
-                          if c not in values and not c.startswith("_")],
-                        *[(F.col(v) + F.col(f"_b_{v}")).alias(v) for v in values])
-    return out
+    return joined.select(*[c for c in df.columns if c not in values],
+                         *[(F.col(v) + F.col(f"_b_{v}")).alias(v) for v in values])

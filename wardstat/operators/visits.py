@@ -137,7 +137,7 @@ def high_utilizers(patients: DataFrame, encounters: DataFrame, more_than: int =
 
 _ACUTE = "('inpatient', 'emergency')"
 
-_SEQUENCED = f"""
+SEQUENCED_CTE = f"""
 sequenced AS (
     SELECT *,
         CAST(row_number() OVER w - 1 AS INTEGER) AS Prior_Visits,
@@ -148,7 +148,7 @@ sequenced AS (
 )"""
 
 READMISSION_BASE_SQL = f"""
-WITH {KEYED_CTES}, {_SEQUENCED.format(classes=_ACUTE)}
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)}
 SELECT Id AS Encounter_Id, PATIENT, START, STOP, ENCOUNTERCLASS, REASONCODE, TOTAL_CLAIM_COST,
        Prior_Visits, Next_Admission_Date,
        {sql_days('START', 'STOP')} AS Length_Of_Stay,
@@ -159,7 +159,7 @@ FROM sequenced WHERE STOP IS NOT NULL
 """
 
 NEXT_ADMISSION_SQL = f"""
-WITH {KEYED_CTES}, {_SEQUENCED.format(classes="('inpatient', 'emergency', 'urgentcare')")}
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes="('inpatient', 'emergency', 'urgentcare')")}
 SELECT Id AS Encounter_Id, PATIENT, START AS Admission_Date, STOP AS Discharge_Date,
        Next_Admission_Date,
        CAST(trunc({sql_days('STOP', 'Next_Admission_Date')}) AS INTEGER) AS Days_To_Readmission
@@ -176,12 +176,12 @@ flagged AS (
 )"""
 
 READMISSION_FLAG_SQL = f"""
-WITH {KEYED_CTES}, {_SEQUENCED.format(classes=_ACUTE)}, {_FLAGGED}
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)}, {_FLAGGED}
 SELECT Encounter_Id, PATIENT, Days_To_Readmission, Is_30_Day_Readmit FROM flagged
 """
 
 READMISSION_RATE_BY_REASON_SQL = f"""
-WITH {KEYED_CTES}, {_SEQUENCED.format(classes=_ACUTE)}, {_FLAGGED},
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)}, {_FLAGGED},
 grouped AS (
     SELECT REASONCODE, count(*) AS Total_Discharges,
            CAST(sum(Is_30_Day_Readmit) AS BIGINT) AS Total_Readmissions
@@ -194,7 +194,7 @@ FROM grouped ORDER BY Readmission_Rate_Pct DESC, REASONCODE ASC
 """
 
 PRIOR_VISITS_SQL = f"""
-WITH {KEYED_CTES}, {_SEQUENCED.format(classes=_ACUTE)}
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)}
 SELECT Id AS Encounter_Id, PATIENT, START, Prior_Visits AS Prior_Inpatient_Visits FROM sequenced
 """
 
