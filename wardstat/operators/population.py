@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import EXACT
 from wardstat.operators.keying import key_rows
-from wardstat.operators.sql_common import KEYED_CTES
+from wardstat.operators.sql_common import KEYED_CTES, sql_decimal_mean_rounded
 
 
 def encounter_class_distribution(encounters: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ x AS (SELECT RACE, GENDER, CASE WHEN isnan(HEALTHCARE_EXPENSES) THEN NULL
                                 ELSE CAST(HEALTHCARE_EXPENSES AS DECIMAL(28, 10)) END AS v
       FROM keyed_patients)
 SELECT RACE, GENDER, count(*) AS Patient_Count,
-       CAST(round(CAST(sum(v) AS DECIMAL(38, 10)) / count(v), 2) AS DOUBLE)
+       CASE WHEN count(v) > 0 THEN {sql_decimal_mean_rounded('sum(v)', 'count(v)', 2, 10)} END
            AS Avg_Lifetime_Expenses
 FROM x GROUP BY RACE, GENDER
 ORDER BY RACE ASC NULLS FIRST, Patient_Count DESC, GENDER ASC NULLS FIRST

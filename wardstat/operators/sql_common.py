@@ -30,9 +30,16 @@ def sql_utc_date(ts: str) -> str:
     return f"(DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000.0) AS INTEGER))"
 
 
-# Round half away from zero of num / den (both non-negative integers) to
-# ``places`` decimals, in exact integer arithmetic.
+# Round half away from zero of scale * num / den (den positive) to ``places``
+# decimals, in exact integer arithmetic.
 def sql_ratio_rounded(num: str, den: str, places: int, scale: int = 1) -> str:
     f = 10 ** places
-    return (f"(CAST((2 * CAST({num} AS HUGEINT) * {scale * f} + CAST({den} AS HUGEINT)) "
-            f"// (2 * CAST({den} AS HUGEINT)) AS DOUBLE) / {f})")
+    n = f"CAST({num} AS HUGEINT)"
+    d = f"CAST({den} AS HUGEINT)"
+    return (f"(CAST(sign({n}) * ((2 * abs({n}) * {scale * f} + {d}) // (2 * {d})) AS DOUBLE) / {f})")
+
+
+# Exact mean of a DECIMAL(38, 18) sum over ``n`` rows, rounded half away from zero.
+def sql_decimal_mean_rounded(decimal_sum: str, n: str, places: int, scale_digits: int = 18) -> str:
+    unit = 10 ** scale_digits
+    return sql_ratio_rounded(f"({decimal_sum}) * {unit}", f"CAST({n} AS HUGEINT) * {unit}", places)
