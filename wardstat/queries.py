@@ -15,7 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators import (conditions, features, medications, observations, population,
-                                visits)
+                                quality, visits)
+from wardstat.plans import load
+from wardstat.schemas import CLINICAL_TABLES
+from wardstat.sources import cleaning
+from wardstat.sources.warehouse import Warehouse
 from wardstat.session import checkpoint_dir, prepare_session
 from wardstat.sources.tables import read_table
 
@@ -161,3 +165,44 @@ def feature_matrix_profile(spark, data_dir):
 
 def approx_feature_medians(spark, data_dir):
     return features.approx_feature_medians(matrix(spark, data_dir))
+
+
+# ---- sources, cleaning and data quality
+
+
+
+def _all(spark, data_dir):
+    prepare_session(spark)
+    return {n: read_table(spark, data_dir, n) for n in CLINICAL_TABLES}
+
+
+def primary_key_violations(spark, data_dir):
+    return quality.primary_key_violations(_all(spark, data_dir))
+
+
+def foreign_key_violations(spark, data_dir):
+    return quality.foreign_key_violations(_all(spark, data_dir))
+
+
+def table_row_counts(spark, data_dir):
+    return quality.table_row_counts(_all(spark, data_dir))
+
+
+def rename_columns(spark, data_dir):
+    return cleaning.rename_columns(_t(spark, data_dir, "patients"),
+                                   cleaning.DEFAULT_RENAMES["patients"])
+
+
+def normalize_missing_values(spark, data_dir):
+    return cleaning.normalize_missing(_t(spark, data_dir, "patients"))
+
+
+def warehouse(spark, data_dir) -> Warehouse:
+    return Warehouse(spark, f"{work_root(spark, data_dir)}/warehouse")
+
+
+def load_clinical_warehouse(spark, data_dir):
+    """Full-refresh load of the extracts in ``data_dir`` into the work warehouse."""
+    prepare_session(spark)
+    extracts = {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in CLINICAL_TABLES}
+    return load.load_clinical_warehouse(spark, extracts, warehouse(spark, data_dir))
