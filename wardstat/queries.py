@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators import (conditions, features, medications, observations, population,
                                 quality, visits)
-from wardstat.plans import load
+from wardstat.operators import prepare
+from wardstat.operators import scoring as scoring_ops
+from wardstat.plans import jobs, load, training
 from wardstat.schemas import CLINICAL_TABLES
 from wardstat.sources import cleaning
 from wardstat.sources.warehouse import Warehouse
@@ -206,3 +209,65 @@ def load_clinical_warehouse(spark, data_dir):
     prepare_session(spark)
     extracts = {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in CLINICAL_TABLES}
     return load.load_clinical_warehouse(spark, extracts, warehouse(spark, data_dir))
+
+
+# ---- jobs
+
+
+
+def _loaded_warehouse(spark, data_dir) -> Warehouse:
+    wh = warehouse(spark, data_dir)
+    if not wh.exists("medications"):
+        load_clinical_warehouse(spark, data_dir).collect()
+    return wh
+
+
+def build_feature_matrix(spark, data_dir):
+    """Feature job: the matrix of the tables in ``data_dir``, stored in the work warehouse."""
+    prepare_session(spark)
+    return jobs.build_feature_matrix(spark, warehouse(spark, data_dir), tables=_all(spark, data_dir))
+
+
+def _trained_warehouse(spark, data_dir) -> Warehouse:
+    wh = _loaded_warehouse(spark, data_dir)
+    if training.latest_model_path(wh) is None:
+        model_comparison(spark, data_dir).collect()
+    return wh
+
+
+def model_comparison(spark, data_dir):
+    """Training job: both models on one stratified split; returns hold-out metrics."""
+    prepare_session(spark)
+    wh = _loaded_warehouse(spark, data_dir)
+    return training.model_comparison(spark, matrix(spark, data_dir), wh)
+
+
+def score_encounters(spark, data_dir):
+    """Every matrix row scored by the newest saved boosted-trees model."""
+    prepare_session(spark)
+    wh = _trained_warehouse(spark, data_dir)
+    return scoring_ops.score_encounters(matrix(spark, data_dir),
+                                        PipelineModel.load(training.latest_model_path(wh)))
+
+
+def batch_score_predictions(spark, data_dir):
+    """Scoring job: replace the stored predictions; returns the stored rows."""
+    prepare_session(spark)
+    wh = _trained_warehouse(spark, data_dir)
+    return jobs.batch_score_predictions(spark, wh, matrix=matrix(spark, data_dir))
+
+
+def readmission_end_to_end(spark, data_dir):
+    """The whole flow over the extracts in ``data_dir``, resuming an unfinished run."""
+    prepare_session(spark)
+    extracts = {n: spark.read.parquet(f"{data_dir.rstrip('/')}/{n}.parquet") for n in CLINICAL_TABLES}
+    return jobs.readmission_end_to_end(spark, extracts, f"{work_root(spark, data_dir)}/flow")
+
+
+def select_features(spark, data_dir):
+    return prepare.select_features(matrix(spark, data_dir))
+
+
+def stratified_split(spark, data_dir):
+    return prepare.stratified_split(matrix(spark, data_dir)).select(
+        "Encounter_Id", "Target_Readmitted_30D", "split")

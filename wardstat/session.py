@@ -41,21 +41,28 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_CHECKPOINT_DIRS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder on shared storage there.  Only when the setting
-    is absent (a local test session) is a fresh local folder created and
-    registered.
+    A cluster names a folder on shared storage there, and jobs keep their
+    written tables and lineage checkpoints under it.  Only when the setting
+    is absent (a local test session) is one local folder created for the
+    application.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="wardstat-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+        app = sc.applicationId
+        if app not in _LOCAL_CHECKPOINT_DIRS:
+            _LOCAL_CHECKPOINT_DIRS[app] = tempfile.mkdtemp(prefix="wardstat-ckpt-")
+        configured = _LOCAL_CHECKPOINT_DIRS[app]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def default_parallelism(spark: SparkSession) -> int:
