@@ -49,11 +49,11 @@ class FittedPreprocessing:
 
 def fit_preprocessing(train: DataFrame, numeric: list[str], categorical: list[str]) -> FittedPreprocessing:
     """Fit imputation, scaling and encoding on training rows only."""
-    medians = prepare.as_dict(prepare.fit_medians(train, numeric), "median")
+    medians = prepare.as_dict(prepare.fit_medians(train, numeric), "median") if numeric else {}
     numeric = [f for f in numeric if f in medians]
     imputed = prepare.impute_median(train, medians, features=numeric)
-    scaling = prepare.as_dict(prepare.fit_scaling(imputed, numeric), "mean", "scale")
-    modes = prepare.as_dict(prepare.fit_modes(train, categorical), "mode")
+    scaling = prepare.as_dict(prepare.fit_scaling(imputed, numeric), "mean", "scale") if numeric else {}
+    modes = prepare.as_dict(prepare.fit_modes(train, categorical), "mode") if categorical else {}
     num_exprs = []
     for f in numeric:
         mean, scale = scaling[f]
