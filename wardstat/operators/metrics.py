@@ -6,7 +6,8 @@ counts are a global prefix sum in descending score order.  A window without
 a partition would send every distinct score through one task, so the prefix
 sum runs in two levels:
 
-1. Distinct scores are cut into ranges of about equal size at approximate
+1. Distinct scores (one row per score, written once to the checkpoint
+   folder) are cut into ranges of about equal size at approximate
    quantiles (a bounded list of cut points reaches the driver).
 2. Per-range totals (one row per range, so their size is bounded by the
    number of ranges) give each range the counts of all higher ranges; a
@@ -23,6 +24,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.session import checkpoint_dir
+
 DEFAULT_RANGES = 64
 
 
@@ -38,6 +41,8 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
                 .groupBy(F.col(score).cast("double").alias("threshold"))
                 .agg(F.count_if(F.col(label) == 1).alias("pos"),
                      F.count_if(F.col(label) != 1).alias("neg")))
+    checkpoint_dir(scored.sparkSession)
+    distinct = distinct.checkpoint()
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(c for c in distinct.stat.approxQuantile("threshold", probs, 0.25 / ranges)
                       if c is not None))

@@ -39,10 +39,19 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/wardstat-work/{digest}"
 
 
-def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The feature matrix of the tables in ``data_dir``.
+
+    ``materialize`` writes it once to the shared checkpoint folder
+    (``DataFrame.checkpoint``) for consumers that make several passes.
+    """
     p, e, c, o, m = _t(spark, data_dir, "patients", "encounters", "conditions", "observations",
                        "medications")
-    return features.ml_feature_matrix(p, e, c, o, m)
+    out = features.ml_feature_matrix(p, e, c, o, m)
+    if materialize:
+        checkpoint_dir(spark)
+        out = out.checkpoint()
+    return out
 
 
 # ---- visit sequencing
@@ -269,5 +278,5 @@ def select_features(spark, data_dir):
 
 
 def stratified_split(spark, data_dir):
-    return prepare.stratified_split(matrix(spark, data_dir)).select(
+    return prepare.stratified_split(matrix(spark, data_dir, materialize=True)).select(
         "Encounter_Id", "Target_Readmitted_30D", "split")
