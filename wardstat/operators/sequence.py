@@ -54,13 +54,16 @@ def sequence_events(df: DataFrame, entity: str, ts: str, tiebreak: str,
     """
     keyed = (df.withColumn("_ek", F.struct(F.col(entity).alias("k")))
              .withColumn("_ch", timestamp_chunk(ts, chunk_days)))
-    local = Window.partitionBy("_ek", "_ch").orderBy(F.col(ts).asc_nulls_first(),
-                                                     F.col(tiebreak).asc_nulls_first())
+    chunk = Window.partitionBy("_ek", "_ch")
+    local = chunk.orderBy(F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
     level1 = (keyed
               .withColumn("_rank", F.row_number().over(local) - 1)
-              .withColumn("_lnext", F.lead(ts).over(local)))
-    chunks = level1.groupBy("_ek", "_ch").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.min(ts).alias("_first"))
+              .withColumn("_lnext", F.lead(ts).over(local))
+              .withColumn("_n", F.count(F.lit(1)).over(chunk)))
+    # The first row of each chunk summarises it; taking it from the windowed
+    # rows lets both branches share one shuffle.
+    chunks = level1.where(F.col("_rank") == 0).select("_ek", "_ch", "_n",
+                                                      F.col(ts).alias("_first"))
     across = Window.partitionBy("_ek").orderBy(F.col("_ch").asc_nulls_first())
     offsets = chunks.select(
         "_ek", "_ch",
@@ -71,7 +74,7 @@ def sequence_events(df: DataFrame, entity: str, ts: str, tiebreak: str,
     return (joined
             .withColumn(prior_col, (F.col("_before") + F.col("_rank")).cast("int"))
             .withColumn(next_col, F.coalesce(F.col("_lnext"), F.col("_cnext")))
-            .drop("_ek", "_ch", "_rank", "_lnext", "_before", "_cnext"))
+            .drop("_ek", "_ch", "_rank", "_lnext", "_n", "_before", "_cnext"))
 
 
 def running_totals(df: DataFrame, entity: str, chunk: Column, order: list[Column],
@@ -83,12 +86,13 @@ def running_totals(df: DataFrame, entity: str, chunk: Column, order: list[Column
     total up to and including the row.
     """
     keyed = df.withColumn("_ek", F.struct(F.col(entity).alias("k"))).withColumn("_ch", chunk)
-    local = (Window.partitionBy("_ek", "_ch").orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy("_ek", "_ch")
+    local = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level1 = keyed.select(*[c for c in keyed.columns if c not in values],
                           *[F.sum(v).over(local).alias(v) for v in values],
-                          *[F.col(v).alias(f"_raw_{v}") for v in values])
-    chunks = level1.groupBy("_ek", "_ch").agg(*[F.sum(f"_raw_{v}").alias(f"_t_{v}") for v in values])
+                          *[F.sum(v).over(whole).alias(f"_t_{v}") for v in values],
+                          F.row_number().over(whole.orderBy(*order)).alias("_first"))
+    chunks = level1.where(F.col("_first") == 1).select("_ek", "_ch", *[f"_t_{v}" for v in values])
     across = (Window.partitionBy("_ek").orderBy(F.col("_ch").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = chunks.select("_ek", "_ch", *[
