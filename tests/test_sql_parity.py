@@ -12,7 +12,7 @@ from wardstat.sources.tables import read_tables
 
 ORDERED = {"readmission_rate_by_reason", "high_utilizers", "encounter_class_distribution",
            "demographic_stratification", "high_cost_conditions", "target_distribution",
-           "readmission_rate_by_county"}
+           "readmission_rate_by_county", "readmission_rate_by_age_band", "length_of_stay_by_class"}
 
 CASES = {
     "readmission_base": (lambda t: visits.readmission_base(t["encounters"]), visits.READMISSION_BASE_SQL),
@@ -63,6 +63,8 @@ CASES = {
     "table_row_counts": (lambda t: quality.table_row_counts(t), quality.TABLE_ROW_COUNTS_SQL),
     "normalize_missing_values": (lambda t: cleaning.normalize_missing(t["patients"]),
                                  cleaning.NORMALIZE_MISSING_VALUES_SQL),
+    "length_of_stay_by_class": (lambda t: visits.length_of_stay_by_class(t["encounters"]),
+                                visits.LENGTH_OF_STAY_BY_CLASS_SQL),
 }
 
 
@@ -78,6 +80,8 @@ MATRIX_CASES = {
     "readmission_rate_by_comorbidity": (features.readmission_rate_by_comorbidity,
                                         features.READMISSION_RATE_BY_COMORBIDITY_SQL),
     "feature_matrix_profile": (features.feature_matrix_profile, features.FEATURE_MATRIX_PROFILE_SQL),
+    "readmission_rate_by_age_band": (features.readmission_rate_by_age_band,
+                                     features.READMISSION_RATE_BY_AGE_BAND_SQL),
 }
 
 

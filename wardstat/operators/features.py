@@ -102,6 +102,26 @@ def readmission_rate_by_comorbidity(matrix: DataFrame) -> DataFrame:
             .orderBy(*keys))
 
 
+def readmission_rate_by_age_band(matrix: DataFrame, width: int = 10) -> DataFrame:
+    """Observed readmission rate per ``width``-year band of age at admission.
+
+    ``Age_Band_Start`` is the band's first year (floor division, so ages
+    before birth fall in negative bands); visits without an age form the
+    NULL band.
+    """
+    start = (F.floor(F.col("Age") / width) * width).cast("int")
+    g = (matrix.groupBy(start.alias("Age_Band_Start"))
+         .agg(F.count(F.lit(1)).alias("Total_Discharges"),
+              F.sum(LABEL).cast("long").alias("Total_Readmissions")))
+    label = F.concat(F.col("Age_Band_Start").cast("string"), F.lit("-"),
+                     (F.col("Age_Band_Start") + (width - 1)).cast("string"))
+    return (g.select("Age_Band_Start", label.alias("Age_Band"), "Total_Discharges",
+                     "Total_Readmissions",
+                     rate_pct(F.col("Total_Readmissions"), F.col("Total_Discharges"))
+                     .alias("Readmission_Rate_Pct"))
+            .orderBy(F.col("Age_Band_Start").asc_nulls_first()))
+
+
 def _long_numeric(matrix: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     """``feature, value`` rows, one per matrix row and numeric feature; NaN as NULL."""
     pairs = F.explode(F.array(*[
@@ -170,6 +190,18 @@ SELECT Has_Diabetes, Has_Hypertension, Has_Heart_Failure, Total_Discharges, Tota
 FROM g ORDER BY Has_Diabetes, Has_Hypertension, Has_Heart_Failure
 """
 
+READMISSION_RATE_BY_AGE_BAND_SQL = f"""
+WITH g AS (SELECT CAST(floor(Age / 10) * 10 AS INTEGER) AS Age_Band_Start, count(*) AS Total_Discharges,
+                  CAST(sum(Target_Readmitted_30D) AS BIGINT) AS Total_Readmissions
+           FROM ml_feature_matrix GROUP BY 1)
+SELECT Age_Band_Start, CAST(Age_Band_Start AS VARCHAR) || '-' || CAST(Age_Band_Start + 9 AS VARCHAR)
+           AS Age_Band,
+       Total_Discharges, Total_Readmissions,
+       {sql_ratio_rounded('Total_Readmissions', 'Total_Discharges', 2, scale=100)}
+           AS Readmission_Rate_Pct
+FROM g ORDER BY Age_Band_Start ASC NULLS FIRST
+"""
+
 FEATURE_MATRIX_PROFILE_SQL = "\nUNION ALL\n".join(f"""
 SELECT '{f}' AS feature,
        count(CASE WHEN NOT isnan(CAST({f} AS DOUBLE)) THEN 1 END) AS filled_count,

@@ -16,6 +16,7 @@ from wardstat.functions.numbers import rate_pct
 from wardstat.functions.text import ACUTE_CLASSES, is_acute
 from wardstat.functions.time import age_years, days_between, truncate_days
 from wardstat.operators.keying import key_rows
+from wardstat.operators.prepare import exact_medians
 from wardstat.operators.sequence import sequence_events
 from wardstat.operators.sql_common import KEYED_CTES, sql_days, sql_ratio_rounded
 
@@ -133,6 +134,27 @@ def high_utilizers(patients: DataFrame, encounters: DataFrame, more_than: int =
             .orderBy(F.col("Total_Acute_Visits").desc(), F.col("Patient_Id").asc()))
 
 
+def length_of_stay_by_class(encounters: DataFrame) -> DataFrame:
+    """Stay length of discharged acute visits per class: count, mean, exact median, maximum.
+
+    The median is exact and distributed (see
+    :func:`wardstat.operators.prepare.exact_medians`), so a class with very
+    many visits is never ordered in one task.
+    """
+    base = readmission_base(encounters).select("ENCOUNTERCLASS", "Length_Of_Stay")
+    stats = base.groupBy("ENCOUNTERCLASS").agg(
+        F.count(F.lit(1)).alias("Total_Discharges"),
+        F.round(F.avg("Length_Of_Stay"), 4).alias("Mean_Length_Of_Stay"),
+        F.max("Length_Of_Stay").alias("Max_Length_Of_Stay"))
+    medians = exact_medians(base.select(F.col("ENCOUNTERCLASS").alias("feature"),
+                                        F.col("Length_Of_Stay").alias("value")))
+    return (stats.join(medians.withColumnRenamed("feature", "ENCOUNTERCLASS")
+                       .withColumnRenamed("median", "Median_Length_Of_Stay"), "ENCOUNTERCLASS", "left")
+            .select("ENCOUNTERCLASS", "Total_Discharges", "Mean_Length_Of_Stay",
+                    "Median_Length_Of_Stay", "Max_Length_Of_Stay")
+            .orderBy("ENCOUNTERCLASS"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ACUTE = "('inpatient', 'emergency')"
@@ -220,3 +242,11 @@ WHERE e.ENCOUNTERCLASS IN {_ACUTE}
 GROUP BY p.Id, p.GENDER HAVING count(*) > 3
 ORDER BY Total_Acute_Visits DESC, Patient_Id ASC
 """
+
+LENGTH_OF_STAY_BY_CLASS_SQL = f"""
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)},
+base AS (SELECT ENCOUNTERCLASS, {sql_days('START', 'STOP')} AS los FROM sequenced WHERE STOP IS NOT NULL)
+SELECT ENCOUNTERCLASS, count(*) AS Total_Discharges, round(avg(los), 4) AS Mean_Length_Of_Stay,
+       median(los) AS Median_Length_Of_Stay, max(los) AS Max_Length_Of_Stay
+FROM base GROUP BY ENCOUNTERCLASS ORDER BY ENCOUNTERCLASS
+"""

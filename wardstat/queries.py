@@ -171,6 +171,14 @@ def readmission_rate_by_comorbidity(spark, data_dir):
     return features.readmission_rate_by_comorbidity(matrix(spark, data_dir))
 
 
+def readmission_rate_by_age_band(spark, data_dir):
+    return features.readmission_rate_by_age_band(matrix(spark, data_dir))
+
+
+def length_of_stay_by_class(spark, data_dir):
+    return visits.length_of_stay_by_class(_t(spark, data_dir, "encounters"))
+
+
 def feature_matrix_profile(spark, data_dir):
     return features.feature_matrix_profile(matrix(spark, data_dir))
 
