@@ -1,5 +1,7 @@
 """Approximate aggregates within their bounds; report and prediction jobs keep their promises."""
 
+# All rows built here are made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

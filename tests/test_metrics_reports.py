@@ -1,5 +1,7 @@
 """Metrics against worked examples and brute force; risk bands at their edges."""
 
+# All rows built here are made up for the tests.
+
 import itertools
 import random
 

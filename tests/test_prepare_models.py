@@ -1,5 +1,7 @@
 """Preprocessing statistics, the exact split and the logistic-regression optimum."""
 
+# All rows built here are made up for the tests.
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Two-level sequencing against a single window, and the shape of physical plans."""
 
+# All rows built here are made up for the tests.
+
 import random
 
 from pyspark.sql import Window

@@ -11,6 +11,7 @@ from wardstat.sources.warehouse import Warehouse
 
 
 def _encounter_rows(spark):
+    # Made-up visits for the test, with awkward text: padding, quotes, commas, 'NA'.
     t = dt.datetime(2020, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
     rows = [("e1", t, None, "p1", None, None, None, "inpatient ", "1", 'say "hi", ok', 1.5, 2.25, None, ""),
             ("e2", t, t, " p2", None, None, None, "Emergency", "2", "line", None, 1e7, 0.1, "NA")]
@@ -31,6 +32,7 @@ def test_csv_round_trip_keeps_text_and_order(spark, tmp_path):
 
 def test_csv_read_by_header_name_and_missing_column(spark, tmp_path):
     path = tmp_path / "x.csv"
+    # A made-up patient extract with an extra column, shuffled columns and a bad number.
     path.write_text("NOTE,Id,BIRTHDATE,GENDER,RACE,ETHNICITY,COUNTY,HEALTHCARE_EXPENSES,"
                     "HEALTHCARE_COVERAGE,DEATHDATE\n"
                     '"a,""b""",p1,1980-03-01,F,white,nonhispanic,,12.5,bad,\n')
