@@ -23,6 +23,7 @@ from wardstat.operators.conditions import CONDITION_FLAGS, active_conditions
 from wardstat.operators.keying import key_rows
 from wardstat.operators.medications import distinct_drugs_by_encounter
 from wardstat.operators.observations import SQL_LENIENT_NUMBER, vitals_by_encounter
+from wardstat.operators.prepare import exact_medians
 from wardstat.operators.visits import SEQUENCED_CTE, readmission_base
 from wardstat.operators.sql_common import (KEYED_CTES, sql_days, sql_ratio_rounded,
                                            sql_utc_date)
@@ -135,16 +136,19 @@ def feature_matrix_profile(matrix: DataFrame, features=NUMERIC_FEATURES) -> Data
     """Filled and missing counts, range, mean and exact median per numeric feature.
 
     The matrix is unpivoted to ``(feature, value)`` rows and aggregated per
-    feature, so all features are profiled in one pass.
+    feature in one pass (combined map-side); medians come from the
+    distributed exact median, which never gathers a feature's values in one
+    task.
     """
     long = _long_numeric(matrix, features)
-    return long.groupBy("feature").agg(
+    stats = long.groupBy("feature").agg(
         F.count("value").alias("filled_count"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.median("value").alias("median_value"))
+        F.avg("value").alias("mean_value"))
+    medians = exact_medians(long).withColumnRenamed("median", "median_value")
+    return stats.join(F.broadcast(medians), "feature", "left")
 
 
 def approx_feature_medians(matrix: DataFrame, features=NUMERIC_FEATURES,

@@ -108,13 +108,15 @@ def stratified_split(df: DataFrame, label: str = LABEL, id_col: str = "Encounter
     cut = (cum.where((F.col("_before") < F.col("_quota")) & (F.col("_after") >= F.col("_quota")))
            .select(label, F.col("_b").alias("_cut"), (F.col("_quota") - F.col("_before")).alias("_need")))
     j = hashed.join(F.broadcast(cut), label, "left")
-    within = Window.partitionBy(label, "_b").orderBy("_h", id_col)
     at_cut = F.col("_b") == F.col("_cut")
-    ranked = j.withColumn("_r", F.when(at_cut, F.row_number().over(within)))
-    is_test = (F.col("_cut").isNotNull()
-               & ((F.col("_b") < F.col("_cut")) | (at_cut & (F.col("_r") <= F.col("_need")))))
-    return (ranked.withColumn("split", F.when(is_test, "test").otherwise("train"))
-            .drop("_h", "_b", "_cut", "_need", "_r"))
+    # Only rows in a class's cut bucket (about n / buckets of them) need ranking.
+    away = (j.where(~at_cut | F.col("_cut").isNull())
+            .withColumn("split", F.when(F.col("_b") < F.col("_cut"), "test").otherwise("train")))
+    within = Window.partitionBy(label).orderBy("_h", id_col)
+    near = (j.where(at_cut)
+            .withColumn("split", F.when(F.row_number().over(within) <= F.col("_need"), "test")
+                        .otherwise("train")))
+    return away.unionByName(near).drop("_h", "_b", "_cut", "_need")
 
 
 # ---------------------------------------------------------------- exact medians

@@ -180,7 +180,7 @@ def length_of_stay_by_class(spark, data_dir):
 
 
 def feature_matrix_profile(spark, data_dir):
-    return features.feature_matrix_profile(matrix(spark, data_dir))
+    return features.feature_matrix_profile(matrix(spark, data_dir, materialize=True))
 
 
 def approx_feature_medians(spark, data_dir):
