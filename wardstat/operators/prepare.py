@@ -285,8 +285,14 @@ def one_hot_encode(df: DataFrame, categories: DataFrame, id_col: str = "Encounte
 
 def slot_table(numeric: list[str], categories: DataFrame,
                categorical=CATEGORICAL_FEATURES) -> DataFrame:
-    """Vector slots: numerics first, then one per training category in code-point order."""
+    """Vector slots: numerics first, then one per training category in code-point order.
+
+    The slot table has one row per vector slot; it is built on the driver and
+    its size is checked against ``BROADCAST_CATEGORY_LIMIT``.
+    """
     spark = categories.sparkSession
+    if categories.count() > BROADCAST_CATEGORY_LIMIT:
+        raise ValueError("too many training categories for a dense feature vector")
     order = {f: i for i, f in enumerate(categorical)}
     cats = sorted(((r.feature, r.category) for r in categories.collect()),
                   key=lambda fc: (order[fc[0]], fc[1].encode("utf-8")))

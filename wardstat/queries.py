@@ -16,8 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators import (conditions, features, medications, observations, population,
-                                quality, visits)
-from wardstat.operators import prepare
+                                prepare, quality, visits)
 from wardstat.operators import scoring as scoring_ops
 from wardstat.plans import jobs, load, training
 from wardstat.schemas import CLINICAL_TABLES
