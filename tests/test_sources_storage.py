@@ -82,3 +82,21 @@ def test_warehouse_keeps_previous_version_until_commit(spark, tmp_path):
     assert wh.read("t").collect()[0].x == 1
     wh.write("t", spark.createDataFrame([(2,)], "x int"))
     assert wh.read("t").collect()[0].x == 2
+
+
+def test_load_splits_children_into_loaded_and_quarantined(spark, tmp_path):
+    import os
+    from wardstat.plans import load
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    names = ["patients", "encounters", "conditions", "observations", "medications"]
+    extracts = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load.load_clinical_warehouse(spark, extracts, wh).collect()
+    for child in ("conditions", "observations", "medications"):
+        loaded = wh.read(child).count()
+        quarantined = wh.read(f"quarantine/{child}")
+        assert loaded + quarantined.count() == extracts[child].count()
+        reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
+        assert reasons <= {"PATIENT matches no loaded parent", "ENCOUNTER matches no loaded parent"}
+    conflicts = wh.read("quarantine/patients").where("reason = 'conflicting rows for key'").count()
+    assert conflicts > 0

@@ -14,14 +14,14 @@ Steps, in order:
    reason;
 6. audit the row counts of the six written tables.
 
-Reference checks are left-semi/anti joins on the referenced key; the parent
-side is one row per key.
+Each child extract is read once: every row is tagged with a rejection
+reason by left joins against the loaded parents' key sets (one row per
+key), persisted, and written either to the table or to its quarantine.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,48 +50,82 @@ def _quarantine(df: DataFrame, table: str, reason: str) -> DataFrame:
 
 
 def _split_keyed(df: DataFrame, table: str, key: str = "Id"):
+    """Keyed rows, plus the quarantined rows of conflicting or NULL keys.
+
+    Conflicts are rare, so the semi-join that fetches their rows sees a small
+    key set (AQE broadcasts it when its measured size allows).
+    """
     keyed = key_rows(df, key)
     bad_keys = conflicting_keys(df, key).select(F.col(key).alias("_bad"))
     conflicts = df.join(bad_keys, df[key] == bad_keys._bad, "left_semi")
     null_keys = df.where(F.col(key).isNull())
-    return keyed, [_quarantine(conflicts, table, "conflicting rows for key"),
-                   _quarantine(null_keys, table, "null key")]
-
-
-def _check_reference(df: DataFrame, table: str, fk: str, parent_ids: DataFrame):
-    ids = parent_ids.select(F.col("Id").alias("_pk"))
-    ok = df.join(ids, df[fk] == ids._pk, "left_semi").unionByName(df.where(F.col(fk).isNull()))
-    orphans = df.where(F.col(fk).isNotNull()).join(ids, df[fk] == ids._pk, "left_anti")
-    return ok, _quarantine(orphans, table, f"{fk} matches no loaded parent")
+    return keyed, (_quarantine(conflicts, table, "conflicting rows for key")
+                   .unionByName(_quarantine(null_keys, table, "null key")))
+
+
+def _tag_references(df: DataFrame, checks: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Add ``_reason``: NULL when every non-NULL reference has a loaded parent.
+
+    One left join per reference against the parent's key set (one row per
+    key), so the child is read once; NULL references are allowed.
+    """
+    reason = F.lit(None).cast("string")
+    tagged = df
+    for fk, parent_ids in checks:
+        ids = parent_ids.select(F.col("Id").alias(f"_pk_{fk}"))
+        tagged = tagged.join(ids, tagged[fk] == ids[f"_pk_{fk}"], "left")
+        missing = F.col(fk).isNotNull() & F.col(f"_pk_{fk}").isNull()
+        reason = F.coalesce(reason, F.when(missing, F.lit(f"{fk} matches no loaded parent")))
+    return tagged.select(*df.columns, reason.alias("_reason"))
+
+
+def _write_checked(warehouse: Warehouse, table: str, df: DataFrame,
+                   checks: list[tuple[str, DataFrame]], run: str,
+                   rejected: DataFrame | None = None) -> str:
+    """Write rows with loaded parents as ``table``; quarantine the rest with the reason.
+
+    The tagged rows are persisted (memory and disk) so that both outputs
+    come from one read of the extract.  ``rejected`` holds rows quarantined
+    earlier (conflicting keys) and joins the same quarantine table.
+    """
+    tagged = _tag_references(df, checks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = warehouse.write(table, tagged.where(F.col("_reason").isNull()).drop("_reason"), run)
+        bad = tagged.where(F.col("_reason").isNotNull())
+        quarantined = bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+                                 F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+        if rejected is not None:
+            quarantined = rejected.unionByName(quarantined)
+        warehouse.write(f"{QUARANTINE_TABLE}/{table}", quarantined, run)
+    finally:
+        tagged.unpersist()
+    return path
 
 
 def load_clinical_warehouse(spark: SparkSession, extracts: dict[str, DataFrame],
                             warehouse: Warehouse, renames=None) -> DataFrame:
-    """Load the five extracts into ``warehouse``; returns the row-count audit."""
+    """Load the five extracts into ``warehouse``; returns the row-count audit.
+
+    Quarantined rows go to ``quarantine/<table>`` with ``table_name, reason,
+    row_json``.
+    """
     run = new_run_id()
     clean = {t: clean_extract(extracts[t], t, renames) for t in LOAD_ORDER}
-    quarantined: list[DataFrame] = []
 
-    patients, q = _split_keyed(clean["patients"], "patients")
-    quarantined += q
-    patients_path = warehouse.write("patients", patients, run)
+    patients, conflicts = _split_keyed(clean["patients"], "patients")
+    patients_path = _write_checked(warehouse, "patients", patients, [], run, conflicts)
     loaded_patients = spark.read.parquet(patients_path).select("Id")
 
-    encounters, q = _split_keyed(clean["encounters"], "encounters")
-    quarantined += q
-    encounters, q = _check_reference(encounters, "encounters", "PATIENT", loaded_patients)
-    quarantined.append(q)
-    encounters_path = warehouse.write("encounters", encounters, run)
+    encounters, conflicts = _split_keyed(clean["encounters"], "encounters")
+    encounters_path = _write_checked(warehouse, "encounters", encounters,
+                                     [("PATIENT", loaded_patients)], run, conflicts)
     loaded_encounters = spark.read.parquet(encounters_path).select("Id")
 
     for child in ("conditions", "observations", "medications"):
-        rows, q1 = _check_reference(clean[child], child, "PATIENT", loaded_patients)
-        rows, q2 = _check_reference(rows, child, "ENCOUNTER", loaded_encounters)
-        quarantined += [q1, q2]
-        warehouse.write(child, rows, run)
+        _write_checked(warehouse, child, clean[child],
+                       [("PATIENT", loaded_patients), ("ENCOUNTER", loaded_encounters)], run)
 
     warehouse.write(PREDICTIONS_TABLE, empty_predictions(spark), run)
-    warehouse.write(QUARANTINE_TABLE, reduce(DataFrame.unionByName, quarantined), run)
     written = {t: warehouse.read(t) for t in LOAD_ORDER + [PREDICTIONS_TABLE]}
     return table_row_counts(written)
 
