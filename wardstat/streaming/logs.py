@@ -9,6 +9,7 @@ attempt is invisible.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,8 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
                                          T.StructField("v", T.StringType())])
     try:
         df = spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
-    except Exception:
+    except AnalysisException:
+        # No batch has been committed yet.
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
     newest = df.groupBy("batch").agg(F.max("v").alias("_v"))
     return (df.join(F.broadcast(newest), "batch").where(F.col("v") == F.col("_v"))
