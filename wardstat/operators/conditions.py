@@ -25,7 +25,7 @@ from wardstat.functions.text import contains_ci, is_acute
 from wardstat.functions.time import utc_date
 from wardstat.operators.keying import key_rows
 from wardstat.operators.sequence import date_chunk, running_totals
-from wardstat.operators.sql_common import KEYED_CTES, sql_ratio_rounded, sql_utc_date
+from wardstat.operators.sql_common import KEYED_CTES, sql_utc_date
 
 # Keyword flags: output column and the text searched for in the condition's
 # DESCRIPTION, ignoring ASCII case.

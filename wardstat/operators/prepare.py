@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstat.schemas import (CATEGORICAL_FEATURES, FEATURE_MATRIX_COLUMNS, LABEL,
-                              NUMERIC_FEATURES)
+from wardstat.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 ID_COLUMNS = ("Encounter_Id", "Patient_Id")
 EXCLUDED_COLUMNS = ("Days_To_Readmission",)
