@@ -17,6 +17,12 @@ Both operators here work in two levels instead:
 The summary is joined back on ``(entity, chunk)``, the same key that
 partitions the windows, so the big side is shuffled once.  NULL entities
 form one group, as in a SQL ``PARTITION BY``.
+
+Both levels read the same input.  Spark would compute it once per branch
+(column pruning makes the branches differ, so their shuffles cannot be
+reused), so the input is first checkpointed to the session's shared
+checkpoint folder: its lineage (keying shuffles and all) runs once, and the
+operators are eager in that step.
 """
 
 from __future__ import annotations
@@ -25,10 +31,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.time import MICROS_PER_DAY
+from wardstat.session import checkpoint_dir
 
 DEFAULT_CHUNK_DAYS = 30
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (eagerly) so that both levels read one computed copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def timestamp_chunk(ts: str, chunk_days: int = DEFAULT_CHUNK_DAYS) -> Column:
     """Order-preserving fixed-width time bucket of a timestamp column."""
     width = chunk_days * MICROS_PER_DAY
@@ -52,8 +65,8 @@ def sequence_events(df: DataFrame, entity: str, ts: str, tiebreak: str,
     ``ts`` must be a timestamp column; ``tiebreak`` should be unique within an
     entity so that the order is total.
     """
-    keyed = (df.withColumn("_ek", F.struct(F.col(entity).alias("k")))
-             .withColumn("_ch", timestamp_chunk(ts, chunk_days)))
+    keyed = _materialize(df.withColumn("_ek", F.struct(F.col(entity).alias("k")))
+                         .withColumn("_ch", timestamp_chunk(ts, chunk_days)))
     chunk = Window.partitionBy("_ek", "_ch")
     local = chunk.orderBy(F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
     level1 = (keyed
@@ -85,7 +98,7 @@ def running_totals(df: DataFrame, entity: str, chunk: Column, order: list[Column
     a lower chunk come first).  Each value column is replaced by its running
     total up to and including the row.
     """
-    keyed = df.withColumn("_ek", F.struct(F.col(entity).alias("k"))).withColumn("_ch", chunk)
+    keyed = _materialize(df.withColumn("_ek", F.struct(F.col(entity).alias("k"))).withColumn("_ch", chunk))
     whole = Window.partitionBy("_ek", "_ch")
     local = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level1 = keyed.select(*[c for c in keyed.columns if c not in values],
