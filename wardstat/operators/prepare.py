@@ -9,10 +9,11 @@ Scale notes:
 * The split ranks rows by a seeded hash without a window over the whole
   class: a histogram of hash prefixes (bounded size) locates each class's
   cut bucket, and only rows inside that bucket are ranked.
-* Exact medians are found in two passes: approximate quantiles cut each
-  feature into ranges of about equal size, range counts locate the range
-  holding the middle rank, and only the distinct values of that range are
-  ordered.  No feature's values are ever held in one place.
+* Exact medians use Spark's exact percentile only for features with a
+  bounded number of distinct values (checked with HyperLogLog first).
+  Other features take range passes: approximate quantiles cut the feature
+  into ranges of about equal size, range counts locate the range holding
+  the middle rank, and only the distinct values of that range are ordered.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from wardstat.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 ID_COLUMNS = ("Encounter_Id", "Patient_Id")
 EXCLUDED_COLUMNS = ("Days_To_Readmission",)
 HASH_BUCKETS = 1 << 16
-MEDIAN_RANGES = 256
+MEDIAN_RANGES = 64
+# Distinct values per feature up to which an exact in-memory percentile is used.
+IN_MEMORY_MEDIAN_LIMIT = 1_000_000
 # The most training categories expanded by a broadcast; above it the
 # expansion is hash-partitioned by category chunk.
 BROADCAST_CATEGORY_LIMIT = 100_000
@@ -130,19 +133,33 @@ def unpivot(df: DataFrame, features: list[str], id_col: str | None = None) -> Da
     return df.select(*keep, pairs.alias("_p")).select(*keep, "_p.feature", "_p.value")
 
 
-def exact_medians(long: DataFrame, ranges: int = MEDIAN_RANGES) -> DataFrame:
+def exact_medians(long: DataFrame, ranges: int = MEDIAN_RANGES,
+                  in_memory_limit: int = IN_MEMORY_MEDIAN_LIMIT) -> DataFrame:
     """Exact median per ``feature`` of ``value`` (middle value, or mean of the two).
 
-    Returns ``feature, median`` for features with at least one value.  The
-    input is persisted (memory and disk) for the three passes, and the
-    result, one row per feature, is computed before returning.
+    Returns ``feature, median`` for features with at least one value.  A
+    feature whose (estimated) number of distinct values is within
+    ``in_memory_limit`` uses Spark's exact percentile, whose per-feature
+    buffer holds one entry per distinct value; larger features use the
+    range passes, which never gather a feature's values in one task.  The
+    input is persisted (memory and disk) for the passes, and the result, one
+    row per feature, is computed before returning.
     """
     vals = long.where(F.col("value").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = _median_passes(vals, ranges).collect()
+        sizes = vals.groupBy("feature").agg(F.approx_count_distinct("value", 0.05).alias("_d")).collect()
+        small = [r["feature"] for r in sizes if r["_d"] <= in_memory_limit]
+        large = [r["feature"] for r in sizes if r["_d"] > in_memory_limit]
+        rows = []
+        if small:
+            rows += (vals.where(F.col("feature").isin(small)).groupBy("feature")
+                     .agg(F.median("value").alias("median")).collect())
+        if large:
+            rows += _median_passes(vals.where(F.col("feature").isin(large)), ranges).collect()
     finally:
         vals.unpersist()
-    return long.sparkSession.createDataFrame(rows, "feature string, median double")
+    return long.sparkSession.createDataFrame([(r["feature"], r["median"]) for r in rows],
+                                             "feature string, median double")
 
 
 def _median_passes(vals: DataFrame, ranges: int) -> DataFrame:
