@@ -26,7 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "wardstat",
     """Create (or reuse) a session with the library's settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               # Let Spark delete checkpoint files of DataFrames that are no longer referenced.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
