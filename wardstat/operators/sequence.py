@@ -15,7 +15,9 @@ Both operators here work in two levels instead:
    chunk's first timestamp across chunk borders.
 
 The summary is joined back on ``(entity, chunk)``, the same key that
-partitions the windows, so the big side is shuffled once.  NULL entities
+partitions the windows, so whole rows are shuffled once; the summary branch
+shuffles only narrow key and time columns, and AQE broadcasts the summary
+when its measured size allows.  NULL entities
 form one group, as in a SQL ``PARTITION BY``.
 
 Both levels read the same input.  Spark would compute it once per branch
@@ -73,8 +75,9 @@ def sequence_events(df: DataFrame, entity: str, ts: str, tiebreak: str,
               .withColumn("_rank", F.row_number().over(local) - 1)
               .withColumn("_lnext", F.lead(ts).over(local))
               .withColumn("_n", F.count(F.lit(1)).over(chunk)))
-    # The first row of each chunk summarises it; taking it from the windowed
-    # rows lets both branches share one shuffle.
+    # The first row of each chunk carries the chunk's size and first time.
+    # This branch re-reads the checkpointed input and shuffles only the
+    # narrow key and time columns; whole rows are shuffled once.
     chunks = level1.where(F.col("_rank") == 0).select("_ek", "_ch", "_n",
                                                       F.col(ts).alias("_first"))
     across = Window.partitionBy("_ek").orderBy(F.col("_ch").asc_nulls_first())
@@ -98,7 +101,8 @@ def running_totals(df: DataFrame, entity: str, chunk: Column, order: list[Column
     a lower chunk come first).  Each value column is replaced by its running
     total up to and including the row.
     """
-    keyed = _materialize(df.withColumn("_ek", F.struct(F.col(entity).alias("k"))).withColumn("_ch", chunk))
+    keyed = _materialize(df.withColumn("_ek", F.struct(F.col(entity).alias("k")))
+                         .withColumn("_ch", chunk))
     whole = Window.partitionBy("_ek", "_ch")
     local = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level1 = keyed.select(*[c for c in keyed.columns if c not in values],
