@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference SQL of the operators.
+"""SQL building blocks for the plain-SQL statements that state what each operator computes.
 
 Each operator module keeps, next to its DataFrame code, a plain SQL
 statement of what it computes over the raw tables (``patients``,
