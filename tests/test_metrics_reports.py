@@ -61,3 +61,14 @@ def test_risk_bands(spark):
                                "READMISSION_RISK_SCORE double")
     got = [r[0] for r in df.select(reports.risk_band()).collect()]
     assert got == ["High Risk", "Medium Risk", "Medium Risk", "Low Risk", "Low Risk"]
+
+
+def test_risk_calibration_bins(spark):
+    preds = spark.createDataFrame(
+        [("a", 0.05), ("b", 0.15), ("c", 0.19), ("d", 1.0), ("e", 0.95), ("f", None)],
+        "ENCOUNTER_ID string, READMISSION_RISK_SCORE double")
+    matrix = spark.createDataFrame([("a", 0), ("b", 1), ("c", 0), ("d", 1), ("e", 1), ("f", 1)],
+                                   "Encounter_Id string, Target_Readmitted_30D int")
+    got = [(r.Score_Bin, r.Total_Encounters, r.Avg_Risk_Score, r.Observed_Readmit_Rate)
+           for r in reports.risk_calibration(preds, matrix).collect()]
+    assert got == [(0, 1, 0.05, 0.0), (1, 2, 0.17, 0.5), (9, 2, 0.975, 1.0)]

@@ -136,6 +136,31 @@ def actual_vs_predicted(predictions: DataFrame, matrix: DataFrame) -> DataFrame:
                  F.count_if((y != 1) & (yhat != 1)).alias("True_Negatives"))
 
 
+def risk_calibration(predictions: DataFrame, matrix: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean predicted risk against the observed readmission rate per score bin.
+
+    Scores fall into ``bins`` equal-width bins of [0, 1] (a score of 1 joins
+    the top bin), so no global ordering is needed; rows without a score or
+    without a matrix label are left out.
+    """
+    m = matrix.select(F.col("Encounter_Id").alias("_eid"), LABEL)
+    j = (predictions.where(F.col(SCORE).isNotNull())
+         .join(m, predictions.ENCOUNTER_ID == m._eid, "inner"))
+    score_bin = F.least(F.floor(F.col(SCORE) * bins), F.lit(bins - 1)).cast("int")
+    g = j.groupBy(score_bin.alias("Score_Bin")).agg(
+        F.count(F.lit(1)).alias("Total_Encounters"),
+        F.sum(F.col(SCORE).cast(SCORE_DECIMAL)).alias("_score_sum"),
+        F.count(SCORE).alias("_score_n"),
+        F.sum(F.col(LABEL).cast("long")).alias("_label_sum"))
+    return (g.orderBy("Score_Bin")
+            .select("Score_Bin",
+                    (F.col("Score_Bin") / F.lit(float(bins))).alias("Bin_Lower"),
+                    ((F.col("Score_Bin") + 1) / F.lit(float(bins))).alias("Bin_Upper"),
+                    "Total_Encounters", _mean_score(),
+                    rounded_mean(F.col("_label_sum").cast("decimal(38,0)"), F.col("Total_Encounters"), 4)
+                    .alias("Observed_Readmit_Rate")))
+
+
 def predictions_sample(predictions: DataFrame, n: int = 200) -> DataFrame:
     """The first ``n`` predictions in patient, discharge and visit order (not random)."""
     return (predictions.orderBy(F.col("PATIENT_ID").asc(), F.col("DISCHARGE_DATE").asc_nulls_first(),
@@ -244,3 +269,16 @@ FROM predictions
 ORDER BY PATIENT_ID ASC, DISCHARGE_DATE ASC NULLS FIRST, ENCOUNTER_ID ASC
 LIMIT 200
 """
+
+RISK_CALIBRATION_SQL = f"""
+WITH {KEYED_CTES},
+j AS (SELECT CAST(least(floor(r.READMISSION_RISK_SCORE * 10), 9) AS INTEGER) AS Score_Bin,
+             {_SCORE_DEC.replace('READMISSION_RISK_SCORE', 'r.READMISSION_RISK_SCORE')} AS s,
+             m.Target_Readmitted_30D AS y
+      FROM predictions r JOIN ml_feature_matrix m ON r.ENCOUNTER_ID = m.Encounter_Id
+      WHERE r.READMISSION_RISK_SCORE IS NOT NULL)
+SELECT Score_Bin, Score_Bin / 10.0 AS Bin_Lower, (Score_Bin + 1) / 10.0 AS Bin_Upper,
+       count(*) AS Total_Encounters, {_mean4('sum(s)', 'count(s)')} AS Avg_Risk_Score,
+       {sql_ratio_rounded('sum(y)', 'count(*)', 4)} AS Observed_Readmit_Rate
+FROM j GROUP BY Score_Bin ORDER BY Score_Bin
+"""
