@@ -26,7 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from wardstat.llm.shared import connected_components, stored
 from wardstat.llm.texthash import mix, shingle_sets
@@ -35,61 +35,67 @@ from wardstat.llm.texthash import mix, shingle_sets
 #: keeps the table of frequent shingles, which every task holds, under its bound.
 FREQUENT_FROM = 64
 FREQUENT_TABLE = 2_000_000
+#: Parts that the list of a signature of frequent shingles is dealt into.
+SALTS = 64
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _count_frequent(docs: DataFrame, width: int) -> np.ndarray:
+def _count_frequent(docs: DataFrame, width: int, frequent_from: int) -> tuple[np.ndarray, np.uint64]:
     """Sorted hashes of the frequent shingles, counted over all documents.
 
     Each batch deals its shingles into ranges of the hash space and ships every
     range as one packed value; a range is then counted as a whole.  No range
-    holds more of a common shingle than one entry per document.
+    holds more of a common shingle than one entry per document.  Shingles are told
+    apart by their range and the next 32 bits: the few that fall together only move
+    to another class.  Returns the shift that cuts hashes to this length, too.
     """
-    parts = 1 << max(6, math.ceil(math.log2(max(docs.count(), 1) / 2000 + 1)))
-    shift = np.uint64(64 - int(math.log2(parts)))
+    bits = max(6, math.ceil(math.log2(max(docs.count(), 1) / 2000 + 1)))
+    parts, shift = 1 << bits, np.uint64(32 - bits)
 
     def deal(batches):
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column(0), width)]
             every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            cuts = np.searchsorted(every >> shift, np.arange(parts + 1, dtype=np.uint64))
-            rows = [(k, every[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            cuts = np.searchsorted(every, np.arange(parts, dtype=np.uint64) << np.uint64(64 - bits))
+            cuts, short = np.append(cuts, len(every)), (every >> shift).astype(np.uint32)
+            rows = [(k, short[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()),
                                               pa.array([v for _, v in rows], pa.binary())], ["part", "packed"])
 
     def count(table: pa.Table) -> pa.Table:
-        packed = [np.frombuffer(v, np.uint64) for v in table.column("packed").to_pylist()]
+        packed = [np.frombuffer(v, np.uint32) for v in table.column("packed").to_pylist()]
         found, times = np.unique(np.concatenate(packed), return_counts=True)
-        often = times >= FREQUENT_FROM
+        often = times >= frequent_from
+        found = found.astype(np.int64) + (table.column("part")[0].as_py() << 32)
         return pa.table({"total": pa.array([sum(map(len, packed))], pa.int64()),
-                         "shingles": pa.array([found[often].view(np.int64)], pa.list_(pa.int64())),
+                         "shingles": pa.array([found[often]], pa.list_(pa.int64())),
                          "times": pa.array([times[often]], pa.list_(pa.int64()))})
 
     counted = stored(docs.select("text").mapInArrow(deal, "part int, packed binary").groupBy("part")
                      .applyInArrow(count, "total long, shingles array<long>, times array<long>"))
     total = counted.agg(F.sum("total")).first()[0] or 0
-    least = max(FREQUENT_FROM, math.ceil(total / FREQUENT_TABLE))
+    least = max(frequent_from, math.ceil(total / FREQUENT_TABLE))
     kept = counted.select(F.explode(F.arrays_zip("shingles", "times")).alias("s")) \
         .where(F.col("s.times") >= least).select("s.shingles").toArrow()
-    return np.sort(kept.column(0).to_numpy().view(np.uint64))
+    return np.sort(kept.column(0).to_numpy().astype(np.uint64)), shift
 
 
-def signatures(found: np.ndarray, frequent: np.ndarray, threshold: float) -> np.ndarray:
-    """The signatures of one set: any two different sets at or over the threshold share one."""
+def signatures(found: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of one set, from rare shingles and from pairs of common ones.
+
+    Any two different sets at or over the threshold share a signature.  ``common``
+    marks the shingles of the frequent class.
+    """
     n = len(found)
     slack = (1 - threshold) * n
     if slack + 1e-9 < 1 - threshold or n < threshold / (1 - threshold) - 1e-9:
-        return found[:0]  # too small to be similar to any set but its equals
-    at = np.searchsorted(frequent, found)
-    common = np.zeros(n, bool)
-    inside = at < len(frequent)
-    common[inside] = frequent[at[inside]] == found[inside]
+        return found[:0], found[:0]  # too small to be similar to any set but its equals
     rare, often = found[~common], found[common]
     singles = math.floor(slack + 1e-9) + 1
     if len(rare) >= singles:
-        return rare[:singles]
+        return rare[:singles], found[:0]
     pairs = math.floor(2 * (slack - len(rare)) + 1e-9) + 1
-    return np.concatenate([rare, mix(often[:-1] * _PAIR + often[1:])[:pairs]])
+    return rare, mix(often[:-1] * _PAIR + often[1:])[:pairs]
 
 
 def _compare(width: int, percent: int):
@@ -104,7 +110,7 @@ def _compare(width: int, percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = FREQUENT_FROM) -> DataFrame:
     """Group documents whose shingle sets have ``100 * shared >= percent * union``.
 
     ``docs`` needs a unique ``doc_id`` (long) and ``text``; other columns are
@@ -115,51 +121,66 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     no shingles and stay alone; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spark, threshold = docs.sparkSession, percent / 100
-    frequent = spark.sparkContext.broadcast(_count_frequent(docs, width))
+    frequent = docs.sparkSession.sparkContext.broadcast(_count_frequent(docs, width, frequent_from))
 
     def describe(batches):
         for batch in batches:
-            sizes, prints, signs = [], [], []
-            for _, found in shingle_sets(batch.column("text"), width):
-                sizes.append(len(found))
-                prints.append(int(mix(found + np.uint64(len(found))).sum(dtype=np.uint64).view(np.int64)))
-                signs.append(signatures(found, frequent.value, threshold).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 pa.array(signs, pa.list_(pa.int64()))], ["doc_id", "n", "print", "signs"])
-
-    sets = stored(docs.mapInArrow(describe, "doc_id long, n long, print long, signs array<long>"))
+            sets = [s for _, s in shingle_sets(batch.column("text"), width)]
+            prints = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(prints, pa.int64())],
+                                             ["doc_id", "n", "print"])
 
-    # Equal sets: one of them stands for all.
+    def sign(batches):
+        table, shift = frequent.value
+        for batch in batches:
+            rows = []
+            for doc_id, (_, found) in zip(batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), width)):
+                at = np.minimum(np.searchsorted(table, found >> shift), max(len(table) - 1, 0))
+                common = table[at] == found >> shift if len(table) else np.zeros(len(found), bool)
+                single, paired = signatures(found, common, percent / 100)
+                rows += [(single.view(np.int64), np.zeros(len(single), np.int32), np.full(len(single), doc_id)),
+                         (paired.view(np.int64), np.full(len(paired), 1 + doc_id % SALTS, np.int32), np.full(len(paired), doc_id))]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["sign", "salt", "doc_id"])
+
+    sets = stored(docs.mapInArrow(describe, "doc_id long, n long, print long"))
+    sizes = sets.select("doc_id", "n")
+
+    # Equal sets: the smallest id stands for all.
     equal = sets.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
-    copies = sets.join(equal.where("copies > 1"), ["n", "print"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    copies = stored(copies)
-    single = sets.join(copies, F.col("doc_id") == F.col("a"), "left_anti")
-
-    lists = single.select("doc_id", "n", F.explode("signs").alias("sign"))
-    heads = lists.groupBy("sign").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    lists = stored(lists.join(heads.select("sign", "head"), "sign"))
-
-    sizes = single.select("doc_id", "n")
+    copies = stored(sets.join(equal.where("copies > 1"), ["n", "print"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
+
+    # Lists of the documents with a signature.  Those of rare shingles are short;
+    # the others are dealt into parts, each with a head of its own.
+    part = Window.partitionBy("sign", "salt")
+    lists = stored(docs.mapInArrow(sign, "sign long, salt int, doc_id long")
+                   .withColumn("head", F.min("doc_id").over(part)).withColumn("tail", F.max("doc_id").over(part))
+                   .where("head < tail or salt > 0").select("sign", "doc_id", "head"))
+    heads = lists.groupBy("sign").agg(F.min("head").alias("b"), F.collect_set("head").alias("heads"))
+    to_heads = lists.select(F.col("doc_id").alias("a"), F.col("head").alias("b")) \
+        .union(heads.select(F.explode("heads").alias("a"), "b")).where("a <> b").distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs a, b with whether they are similar, from the whole texts."""
-        pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b") \
+        """Pairs of different sets, larger id first, with whether they are similar, from the whole texts."""
+        for side in "ab":
+            own = copies.select(F.col("a").alias(side), F.col("b").alias("first"))
+            pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct() \
+            .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b") \
             .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
         return stored(pairs.join(docs.toDF("a", "text_a"), "a").join(docs.toDF("b", "text_b"), "b")
                       .select("a", "b", "n_a", "n_b", "text_a", "text_b")
                       .mapInArrow(_compare(width, percent), "a long, b long, similar boolean"))
 
-    first = verified(lists.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct())
-    links = first.where("similar").select("a", "b")
+    first = verified(to_heads)
+    links = first.where("similar").select("a", "b").union(copies)
     groups = stored(connected_components(links))
 
     # Lists that still hold several components: compare their members across components.
     placed = lists.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .select("sign", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("part"))
+        .select("sign", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
     mixed = placed.groupBy("sign").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("sign")
-    placed = stored(placed.join(mixed, "sign"))
+    placed = stored(placed.join(copies, F.col("doc_id") == F.col("a"), "left_anti").join(mixed, "sign").join(sizes, "doc_id"))
     left, right = (placed.select("sign", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "part"))) for s in "ab")
     across = left.join(right, "sign").where(
         f"part_a <> part_b and doc_id_a > doc_id_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") \
@@ -167,7 +188,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .join(first, ["a", "b"], "left_anti")
     more = verified(across).where("similar").select("a", "b")
 
-    groups = connected_components(links.union(more).union(copies)).withColumnRenamed("id", "doc_id")
+    groups = connected_components(groups.toDF("a", "b").union(more)).withColumnRenamed("id", "doc_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
