@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wardstat.llm.shared import connected_components, stored
+from wardstat.llm.shared import connected_components, perhaps_in, stored
 from wardstat.llm.texthash import mix, shingle_sets
 
 #: A shingle is frequent from this many documents on, or from the count that
@@ -165,10 +165,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
         for side in "ab":
             own = copies.select(F.col("a").alias(side), F.col("b").alias("first"))
             pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct() \
-            .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b") \
-            .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        return stored(pairs.join(docs.toDF("a", "text_a"), "a").join(docs.toDF("b", "text_b"), "b")
+        pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+                       .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+                       .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+        left, right = (docs.where(perhaps_in(pairs.select(side), F.col("doc_id"))).toDF(side, f"text_{side}") for side in "ab")
+        return stored(pairs.join(left, "a").join(right, "b")
                       .select("a", "b", "n_a", "n_b", "text_a", "text_b")
                       .mapInArrow(_compare(width, percent), "a long, b long, similar boolean"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wardstat.session import checkpoint_dir
@@ -55,3 +57,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = after
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")) \
         .union(edges.select("b", "b").distinct())
+
+
+#: Bits of the filter of ``perhaps_in``: 8 MB.
+FILTER_BITS = 1 << 26
+
+
+def perhaps_in(ids: DataFrame, column: Column) -> Column:
+    """Whether ``column`` (long) may be among the values of ``ids``' only column.
+
+    Never false for one that is, and rarely true for others as long as there are
+    fewer ids than bits.  Filters wide rows before a join, so that those without a
+    partner are not shuffled; the filter's size is fixed.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    spots = ids.select(place(F.col(ids.columns[0]).cast("long")).alias("p"))
+    maps = spots.groupBy(F.floor(F.col("p") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("p") % 32768).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, own in zip(maps.column("part").to_pylist(), maps.column("bits").to_pylist()):
+        bits[part * 4096:(part + 1) * 4096] = np.frombuffer(own, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return test(place(column.cast("long")))
