@@ -18,6 +18,8 @@ Groups of copies are linked without comparing all their members: in each
 signature's list every document is first compared with the list's smallest id.
 Only documents that are still in different components are then compared with
 each other.  Every link between components is found, so components are exact.
+Small bitmaps of the sets rule out most pairs before any text is moved for the
+exact comparison.
 """
 
 from __future__ import annotations
@@ -98,6 +100,13 @@ def signatures(found: np.ndarray, common: np.ndarray, threshold: float) -> tuple
     return rare, mix(often[:-1] * _PAIR + often[1:])[:pairs]
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """1024 bits, of which every shingle sets one."""
+    bits = np.zeros(1024, bool)
+    bits[found & np.uint64(1023)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _compare(width: int, percent: int):
     def run(batches):
         for batch in batches:
@@ -127,8 +136,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column("text"), width)]
             prints = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(prints, pa.int64())],
-                                             ["doc_id", "n", "print"])
+            maps = [_bitmap(s) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(prints, pa.int64()),
+                                              pa.array(maps, pa.list_(pa.int64()))], ["doc_id", "n", "print", "bits"])
 
     def sign(batches):
         table, shift = frequent.value
@@ -143,8 +153,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["sign", "salt", "doc_id"])
 
-    sets = stored(docs.mapInArrow(describe, "doc_id long, n long, print long"))
+    sets = stored(docs.mapInArrow(describe, "doc_id long, n long, print long, bits array<long>"))
     sizes = sets.select("doc_id", "n")
+    outlines = sets.select("doc_id", "n", "bits")
+    # A bit set in one bitmap alone stands for a shingle that the other set lacks.
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    most = F.floor((F.col("n_a") + F.col("n_b") - apart) / 2)
 
     # Equal sets: the smallest id stands for all.
     equal = sets.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
@@ -166,8 +180,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
             own = copies.select(F.col("a").alias(side), F.col("b").alias("first"))
             pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
         pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-                       .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-                       .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+                       .join(outlines.toDF("a", "n_a", "bits_a"), "a").join(outlines.toDF("b", "n_b", "bits_b"), "b")
+                       .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b", "n_a", "n_b"))
         left, right = (docs.where(perhaps_in(pairs.select(side), F.col("doc_id"))).toDF(side, f"text_{side}") for side in "ab")
         return stored(pairs.join(left, "a").join(right, "b")
                       .select("a", "b", "n_a", "n_b", "text_a", "text_b")
