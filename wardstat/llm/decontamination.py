@@ -123,7 +123,8 @@ def latent_space(docs: DataFrame, items: Items, seed: int = 7) -> np.ndarray:
     items.idf = np.log((counts[size] + 1) / (counts[:size] + 1)) + 1
     weights = np.where(counts[:size] > COMMON * counts[size] + 1, 0, items.idf)
     for own in items.terms:
-        if not weights[own].any():  # nothing but common terms: they have to do
+        own = np.unique(own)
+        if weights[own].sum() < items.idf[own].sum() / 2:  # mostly common terms, as when many texts quote the item
             weights[own] = items.idf[own]
     rank = min(len(items.terms) + TOPICS, size)
     width = min(rank + EXTRA, size)
