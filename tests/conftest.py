@@ -1,12 +1,9 @@
 import os
 
-import duckdb
 import pytest
 
 from wardstat.session import build_session
 
-TABLES = ["patients", "encounters", "conditions", "observations", "medications"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -26,11 +23,3 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for n in TABLES:
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{folder}/{n}.parquet')")
-    return con

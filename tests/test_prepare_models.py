@@ -18,11 +18,12 @@ def test_median_interpolates_and_skips_null(spark):
     assert filled["e"] == 2.5 and filled["f"] == 2.5
 
 
-def test_exact_median_with_heavy_repeats(spark):
+def test_exact_median_with_heavy_repeats(spark, monkeypatch):
     values = [0.0] * 500 + [float(i) for i in range(1, 300)]
     df = spark.createDataFrame([("x", v) for v in values], "feature string, value double")
-    for limit in (0, 10_000):
-        got = prepare.exact_medians(df, ranges=16, in_memory_limit=limit).first()["median"]
+    for limit in (20, 10_000):
+        monkeypatch.setattr(prepare, "MEDIAN_ROWS", limit)
+        got = prepare.exact_medians(df).first()["median"]
         assert got == float(np.median(values))
 
 
@@ -30,7 +31,7 @@ def test_range_median_matches_numpy_on_random_data(spark):
     rng = np.random.default_rng(4)
     rows = [("a", float(v)) for v in rng.normal(size=1001)] + [("b", float(v)) for v in rng.integers(0, 50, 400)]
     df = spark.createDataFrame(rows, "feature string, value double")
-    got = {r.feature: r.median for r in prepare.exact_medians(df, ranges=8, in_memory_limit=0).collect()}
+    got = {r.feature: r.median for r in prepare.exact_medians(df).collect()}
     assert got["a"] == float(np.median([v for f, v in rows if f == "a"]))
     assert got["b"] == float(np.median([v for f, v in rows if f == "b"]))
 

@@ -56,4 +56,4 @@ def test_plans_have_no_pairwise_joins_or_python(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     t = read_tables(spark, small_dir)
     plan = _plan(visits.length_of_stay(t["encounters"]))
-    assert "ReadSchema: struct<Id:string,START:timestamp,STOP:timestamp" in plan or "ReadSchema" in plan
+    assert "ReadSchema: struct<Id:string,START:timestamp,STOP:timestamp" in plan

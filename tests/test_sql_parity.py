@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck_for
+from clinical_duck import duck_for
 from helpers import assert_same
 from wardstat.operators import (conditions, features, medications, observations, population,
                                 quality, visits)

@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from wardstat.session import checkpoint_dir
 
-DEFAULT_RANGES = 64
+# Distinct scores that one task orders.
+SCORES_PER_RANGE = 500_000
 
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
-                 ranges: int = DEFAULT_RANGES) -> DataFrame:
+                 per_range: int = SCORES_PER_RANGE) -> DataFrame:
     """Per distinct score: ``threshold, pos, neg, tp, fp, P, N``.
 
     ``tp`` and ``fp`` count positive and negative rows scoring at least the
@@ -43,10 +44,11 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
                      F.count_if(F.col(label) != 1).alias("neg")))
     checkpoint_dir(scored.sparkSession)
     distinct = distinct.checkpoint()
+    ranges = distinct.count() // per_range + 2
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(c for c in distinct.stat.approxQuantile("threshold", probs, 0.25 / ranges)
                       if c is not None))
-    bucketizer = Bucketizer(splits=[float("-inf")] + cuts + [float("inf")],
+    bucketizer = Bucketizer(splits=[float("-inf")] + (cuts or [0.0]) + [float("inf")],
                             inputCol="threshold", outputCol="_range", handleInvalid="keep")
     ranged = bucketizer.transform(distinct)
     totals = ranged.groupBy("_range").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))

@@ -101,7 +101,7 @@ def logistic_regression(n_train: int, weight_col: str = "balanced_weight",
 
 
 def boosted_trees(weight_col: str = "boosted_weight", trees: int = 100, depth: int = 5,
-                  rate: float = 0.1, seed: int = 42, max_bins: int = 64) -> GBTClassifier:
+                  rate: float = 0.1, seed: int = 42, max_bins: int = 256) -> GBTClassifier:
     """Log-loss gradient boosting with up-weighted positives."""
     return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=weight_col,
                          maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, maxBins=max_bins,

@@ -20,22 +20,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstat.session import checkpoint_dir
 from wardstat.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 ID_COLUMNS = ("Encounter_Id", "Patient_Id")
 EXCLUDED_COLUMNS = ("Days_To_Readmission",)
 HASH_BUCKETS = 1 << 16
-MEDIAN_RANGES = 64
-# Distinct values per feature up to which an exact in-memory percentile is used.
-IN_MEMORY_MEDIAN_LIMIT = 1_000_000
-# The most training categories expanded by a broadcast; above it the
-# expansion is hash-partitioned by category chunk.
-BROADCAST_CATEGORY_LIMIT = 100_000
+# Values on either side of a median that are ranked exactly.
+MEDIAN_ROWS = 500_000
+# Training categories that a row is paired with in one piece of work.
+CATEGORY_CHUNK = 1_000
 
 
 # ---------------------------------------------------------------- roles
@@ -133,61 +131,34 @@ def unpivot(df: DataFrame, features: list[str], id_col: str | None = None) -> Da
     return df.select(*keep, pairs.alias("_p")).select(*keep, "_p.feature", "_p.value")
 
 
-def exact_medians(long: DataFrame, ranges: int = MEDIAN_RANGES,
-                  in_memory_limit: int = IN_MEMORY_MEDIAN_LIMIT) -> DataFrame:
+def exact_medians(long: DataFrame) -> DataFrame:
     """Exact median per ``feature`` of ``value`` (middle value, or mean of the two).
 
-    Returns ``feature, median`` for features with at least one value.  A
-    feature whose (estimated) number of distinct values is within
-    ``in_memory_limit`` uses Spark's exact percentile, whose per-feature
-    buffer holds one entry per distinct value; larger features use the
-    range passes, which never gather a feature's values in one task.  The
-    input is persisted (memory and disk) for the passes, and the result, one
-    row per feature, is computed before returning.
+    Returns ``feature, median`` for features with at least one value.  Two
+    approximate quantiles close to the middle enclose the median; values below
+    them are only counted, and the distinct values between them are ranked.  The
+    enclosed share shrinks as the data grows, so that about ``MEDIAN_ROWS`` values
+    of a feature are ranked in one task at any size.
     """
-    vals = long.where(F.col("value").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes = vals.groupBy("feature").agg(F.approx_count_distinct("value", 0.05).alias("_d")).collect()
-        small = [r["feature"] for r in sizes if r["_d"] <= in_memory_limit]
-        large = [r["feature"] for r in sizes if r["_d"] > in_memory_limit]
-        rows = []
-        if small:
-            rows += (vals.where(F.col("feature").isin(small)).groupBy("feature")
-                     .agg(F.median("value").alias("median")).collect())
-        if large:
-            rows += _median_passes(vals.where(F.col("feature").isin(large)), ranges).collect()
-    finally:
-        vals.unpersist()
-    return long.sparkSession.createDataFrame([(r["feature"], r["median"]) for r in rows],
-                                             "feature string, median double")
-
-
-def _median_passes(vals: DataFrame, ranges: int) -> DataFrame:
-    probs = [i / ranges for i in range(1, ranges)]
-    stats = vals.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("value", probs, 10 * ranges).alias("_cuts"))
-    ranged = (vals.join(F.broadcast(stats), "feature")
-              .withColumn("_rg", F.size(F.filter("_cuts", lambda c: c < F.col("value")))))
-    per_range = ranged.groupBy("feature", "_rg").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy("feature").orderBy("_rg").rowsBetween(Window.unboundedPreceding, 0)
-    ranks = (per_range.join(F.broadcast(stats.select("feature", "_n")), "feature")
-             .withColumn("_after", F.sum("_cnt").over(w))
-             .withColumn("_before", F.col("_after") - F.col("_cnt"))
-             .withColumn("_k", F.explode(F.array(((F.col("_n") + 1) / 2).cast("long"),
-                                                 ((F.col("_n") + 2) / 2).cast("long"))))
-             .where((F.col("_before") < F.col("_k")) & (F.col("_after") >= F.col("_k")))
-             .select("feature", "_rg", "_k", (F.col("_k") - F.col("_before")).alias("_local")))
-    distinct = (ranged.join(F.broadcast(ranks.select("feature", "_rg").distinct()),
-                            ["feature", "_rg"], "left_semi")
-                .groupBy("feature", "_rg", "value").agg(F.count(F.lit(1)).alias("_c")))
-    wv = Window.partitionBy("feature", "_rg").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, 0)
-    located = (distinct.withColumn("_upto", F.sum("_c").over(wv))
-               .withColumn("_from", F.col("_upto") - F.col("_c") + 1))
-    picked = located.join(F.broadcast(ranks), ["feature", "_rg"]).where(
-        (F.col("_local") >= F.col("_from")) & (F.col("_local") <= F.col("_upto")))
-    return picked.groupBy("feature").agg(F.avg("value").alias("median"))
+    vals = long.where(F.col("value").isNotNull())
+    most = vals.groupBy("feature").count().agg(F.max("count")).first()[0] or 1
+    margin = min(0.25, MEDIAN_ROWS / most)
+    bounds = (vals.groupBy("feature")
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.percentile_approx("value", [0.5 - margin, 0.5 + margin], math.ceil(10 / margin) + 10_000)
+                   .alias("_q"))
+              .select("feature", "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    near = vals.join(F.broadcast(bounds), "feature").where(F.col("value") <= F.col("_hi"))
+    below = F.col("value") < F.col("_lo")
+    counts = (near.groupBy("feature", F.when(~below, F.col("value")).alias("value"))
+              .agg(F.first("_n").alias("_n"), F.count(F.lit(1)).alias("_c")))
+    upto = (Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("_upto", F.sum("_c").over(upto))
+    middle = ranked.withColumn("_k", F.explode(F.array(F.floor((F.col("_n") + 1) / 2),
+                                                       F.floor((F.col("_n") + 2) / 2))))
+    return (middle.where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
+            .groupBy("feature").agg(F.avg("value").alias("median")))
 
 
 # ---------------------------------------------------------------- numeric statistics
@@ -274,15 +245,10 @@ def fit_categories(train_imputed: DataFrame, features=CATEGORICAL_FEATURES) -> D
 def _expand(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Pair every row of a feature with every training category of that feature.
 
-    The category table is broadcast when its size is within
-    ``BROADCAST_CATEGORY_LIMIT``; otherwise categories are cut into hash
-    chunks and each row is replicated once per chunk, so the work is
-    spread over ``(feature, chunk)`` partitions.
+    Categories are cut into hash chunks and each row is repeated once per chunk,
+    so the work is spread over ``(feature, chunk)`` however many there are.
     """
-    n = categories.count()
-    if n <= BROADCAST_CATEGORY_LIMIT:
-        return rows.join(F.broadcast(categories), "feature")
-    chunks = max(2, n // BROADCAST_CATEGORY_LIMIT + 1)
+    chunks = categories.count() // CATEGORY_CHUNK + 1
     cats = categories.withColumn("_chunk", F.pmod(F.xxhash64("category"), F.lit(chunks)))
     reps = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast(
         "array<long>")))
@@ -303,18 +269,24 @@ def slot_table(numeric: list[str], categories: DataFrame,
                categorical=CATEGORICAL_FEATURES) -> DataFrame:
     """Vector slots: numerics first, then one per training category in code-point order.
 
-    The slot table has one row per vector slot; it is built on the driver and
-    its size is checked against ``BROADCAST_CATEGORY_LIMIT``.
+    Categories are sorted across the cluster and numbered within their partitions;
+    only the partitions' sizes reach the driver.
     """
     spark = categories.sparkSession
-    if categories.count() > BROADCAST_CATEGORY_LIMIT:
-        raise ValueError("too many training categories for a dense feature vector")
-    order = {f: i for i, f in enumerate(categorical)}
-    cats = sorted(((r.feature, r.category) for r in categories.collect()),
-                  key=lambda fc: (order[fc[0]], fc[1].encode("utf-8")))
+    checkpoint_dir(spark)
+    order = F.array_position(F.array(*map(F.lit, categorical)), F.col("feature"))
+    placed = (categories.orderBy(order, "category")
+              .select("feature", "category", F.monotonically_increasing_id().alias("_id")).checkpoint()
+              .withColumn("_part", F.shiftright("_id", 33)))
+    first, starts = len(numeric), []
+    for part, n in sorted(map(tuple, placed.groupBy("_part").count().collect())):
+        starts.append((part, first))
+        first += n
+    cats = placed.join(F.broadcast(spark.createDataFrame(starts, "_part long, _first long")), "_part").select(
+        (F.col("_first") + F.col("_id").bitwiseAND((1 << 33) - 1)).cast("int").alias("slot"), "feature", "category",
+        F.concat_ws("=", "feature", "category").alias("slot_name"))
     rows = [(i, f, None, f) for i, f in enumerate(numeric)]
-    rows += [(len(numeric) + j, f, c, f"{f}={c}") for j, (f, c) in enumerate(cats)]
-    return spark.createDataFrame(rows, "slot int, feature string, category string, slot_name string")
+    return spark.createDataFrame(rows, "slot int, feature string, category string, slot_name string").union(cats)
 
 
 def assemble_long(scaled: DataFrame, numeric: list[str], indicators: DataFrame,
@@ -323,15 +295,13 @@ def assemble_long(scaled: DataFrame, numeric: list[str], indicators: DataFrame,
 
     Scaled numerics take the first slots, then one slot per training
     category (features in order, categories in code-point order) holding
-    the one-hot indicator.  The slot table has one row per slot and is
-    broadcast.
+    the one-hot indicator.
     """
     slots = slot_table(numeric, categories)
     num = unpivot(scaled, numeric, id_col).join(
         F.broadcast(slots.where(F.col("category").isNull()).select("feature", "slot", "slot_name")),
         "feature")
-    cat = indicators.join(F.broadcast(slots.where(F.col("category").isNotNull())),
-                          ["feature", "category"])
+    cat = indicators.join(slots.where(F.col("category").isNotNull()), ["feature", "category"])
     return (num.select(id_col, "slot", "slot_name", "value")
             .unionByName(cat.select(id_col, "slot", "slot_name",
                                     F.col("indicator").cast("double").alias("value"))))

@@ -58,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         app = sc.applicationId
         if app not in _LOCAL_CHECKPOINT_DIRS:
             _LOCAL_CHECKPOINT_DIRS[app] = tempfile.mkdtemp(prefix="wardstat-ckpt-")
