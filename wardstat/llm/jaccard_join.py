@@ -15,7 +15,9 @@ similar sets must share:
   quote thus never puts them all in one candidate list by itself.
 
 Groups of copies are linked without comparing all their members: in each
-signature's list every document is first compared with the list's smallest id.
+signature's list every document is first compared with the list's head, the one
+with the fewest rare shingles: edits make rare shingles, so it is the member that
+is closest to what the others were copied from.
 Only documents that are still in different components are then compared with
 each other.  Every link between components is found, so components are exact.
 Small bitmaps of the sets rule out most pairs before any text is moved for the
@@ -28,7 +30,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardstat.llm.shared import connected_components, perhaps_in, stored
 from wardstat.llm.texthash import mix, shingle_sets
@@ -101,12 +103,20 @@ def signatures(found: np.ndarray, common: np.ndarray, threshold: float) -> tuple
 
 
 def _bitmap(found: np.ndarray) -> np.ndarray:
-    """1024 bits, of which every shingle sets one."""
-    bits = np.zeros(1024, bool)
-    bits[found & np.uint64(1023)] = True
+    """Bits of which every shingle sets one: a power of two, at least 256 and twice the shingles."""
+    size = max(256, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 256
+    bits = np.zeros(size, bool)
+    bits[found & np.uint64(size - 1)] = True
     return np.packbits(bits).view(np.int64)
 
 
+def _folded(bits: Column, other: Column) -> Column:
+    """``bits`` as a bitmap of half its size where ``other`` is smaller."""
+    half = (F.size(bits) / 2).cast("int")
+    return F.when(F.size(bits) > F.size(other), F.zip_with(
+        F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseOR(y))).otherwise(bits)
+
+
 def _compare(width: int, percent: int):
     def run(batches):
         for batch in batches:
@@ -148,39 +158,46 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
                 at = np.minimum(np.searchsorted(table, found >> shift), max(len(table) - 1, 0))
                 common = table[at] == found >> shift if len(table) else np.zeros(len(found), bool)
                 single, paired = signatures(found, common, percent / 100)
-                rows += [(single.view(np.int64), np.zeros(len(single), np.int32), np.full(len(single), doc_id)),
-                         (paired.view(np.int64), np.full(len(paired), 1 + doc_id % SALTS, np.int32), np.full(len(paired), doc_id))]
+                rare = np.count_nonzero(~common)
+                rows += [(signs.view(np.int64), np.full(len(signs), salt, np.int32), np.full(len(signs), rare), np.full(len(signs), doc_id))
+                         for signs, salt in ((single, 0), (paired, 1 + doc_id % SALTS))]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["sign", "salt", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["sign", "salt", "rare", "doc_id"])
 
     sets = stored(docs.mapInArrow(describe, "doc_id long, n long, print long, bits array<long>"))
     sizes = sets.select("doc_id", "n")
     outlines = sets.select("doc_id", "n", "bits")
     # A bit set in one bitmap alone stands for a shingle that the other set lacks.
-    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    most = F.floor((F.col("n_a") + F.col("n_b") - apart) / 2)
+    # Bitmaps that differ in size by more than one fold rule nothing out.
+    apart = F.aggregate(F.zip_with(_folded(F.col("bits_a"), F.col("bits_b")), _folded(F.col("bits_b"), F.col("bits_a")),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    most = F.floor((F.col("n_a") + F.col("n_b") - F.coalesce(apart, F.lit(0))) / 2)
 
     # Equal sets: the smallest id stands for all.
     equal = sets.where("n > 0").groupBy("n", "print").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
     copies = stored(sets.join(equal.where("copies > 1"), ["n", "print"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
 
     # Lists of the documents with a signature.  Those of rare shingles are short;
-    # the others are dealt into parts, each with a head of its own.
+    # the others are dealt into parts, each with a head of its own.  The filter
+    # leaves out nearly all copies; the few others are replaced by their first below.
+    firsts = docs.where(perhaps_in(equal.select("b"), F.col("doc_id")))
     part = Window.partitionBy("sign", "salt")
-    lists = stored(docs.mapInArrow(sign, "sign long, salt int, doc_id long")
-                   .withColumn("head", F.min("doc_id").over(part)).withColumn("tail", F.max("doc_id").over(part))
-                   .where("head < tail or salt > 0").select("sign", "doc_id", "head"))
-    heads = lists.groupBy("sign").agg(F.min("head").alias("b"), F.collect_set("head").alias("heads"))
-    to_heads = lists.select(F.col("doc_id").alias("a"), F.col("head").alias("b")) \
+    lists = stored(firsts.mapInArrow(sign, "sign long, salt int, rare long, doc_id long")
+                   .withColumn("head", F.min(F.struct("rare", "doc_id")).over(part)).withColumn("members", F.count("*").over(part))
+                   .where("members > 1 or salt > 0").select("sign", "doc_id", "head"))
+    heads = lists.groupBy("sign").agg(F.min("head")["doc_id"].alias("b"), F.collect_set("head.doc_id").alias("heads"))
+    to_heads = lists.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")) \
         .union(heads.select(F.explode("heads").alias("a"), "b")).where("a <> b").distinct()
 
+    for side in "ab":
+        own = copies.select(F.col("a").alias(side), F.col("b").alias("first"))
+        to_heads = to_heads.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
+    to_heads = to_heads.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs of different sets, larger id first, with whether they are similar, from the whole texts."""
-        for side in "ab":
-            own = copies.select(F.col("a").alias(side), F.col("b").alias("first"))
-            pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-        pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-                       .join(outlines.toDF("a", "n_a", "bits_a"), "a").join(outlines.toDF("b", "n_b", "bits_b"), "b")
+        """Pairs of different sets with whether they are similar, from the whole texts."""
+        pairs = stored(pairs.join(outlines.toDF("a", "n_a", "bits_a"), "a").join(outlines.toDF("b", "n_b", "bits_b"), "b")
+                       .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
                        .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b", "n_a", "n_b"))
         left, right = (docs.where(perhaps_in(pairs.select(side), F.col("doc_id"))).toDF(side, f"text_{side}") for side in "ab")
         return stored(pairs.join(left, "a").join(right, "b")
