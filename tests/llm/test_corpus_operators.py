@@ -70,6 +70,28 @@ def test_near_copies_match_brute_force(spark, frequent_from):
     assert sorted(map(tuple, got)) == [(i, len(s), want[i]) for i, s in enumerate(sets)]
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHORT_LIST", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    rng = random.Random(8)
+    texts, base = [], sentence(rng, 120).split()
+    for k in range(60):  # copies of one text, many of them less than 80 % alike
+        own = list(base)
+        for at in rng.sample(range(len(own)), rng.randint(1, 4)):
+            own[at] = f"new{k}"
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
+    links = [(a, b) for a in range(60) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_copies(table(spark, texts), frequent_from=8).collect()}
+    assert 0 < len(links) < 60 * 59 / 2 and got == components(range(60), links)
+
+
+def test_shared_counts_match_set_intersections():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 9000, n).astype(np.uint64)) for n in (0, 1, 50, 6000, 8000)]
+    assert (jaccard_join.shared_counts(sets) == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]).all()
+
+
 def test_near_copies_of_nothing(spark):
     assert jaccard_join.near_copies(table(spark, [])).count() == 0
 

@@ -20,8 +20,9 @@ with the fewest rare shingles: edits make rare shingles, so it is the member tha
 is closest to what the others were copied from.
 Only documents that are still in different components are then compared with
 each other.  Every link between components is found, so components are exact.
-Small bitmaps of the sets rule out most pairs before any text is moved for the
-exact comparison.
+Short lists are joined with themselves, and small bitmaps of the sets rule out most
+of these pairs before any text is moved for the exact comparison.  The members of long
+lists are compared block by block inside tasks, which return only what links them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ FREQUENT_FROM = 64
 FREQUENT_TABLE = 2_000_000
 #: Parts that the list of a signature of frequent shingles is dealt into.
 SALTS = 64
+#: Members up to which a list is joined with itself; longer ones are compared in blocks
+#: of about this many documents and at most about this many shingles.
+SHORT_LIST, BLOCK, BLOCK_SHINGLES = 64, 1024, 4_000_000
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -129,6 +133,68 @@ def _compare(width: int, percent: int):
     return run
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each set has in common with each."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, value = row[times[value] > 1], value[times[value] > 1]
+    order = np.argsort(value, kind="stable")
+    row, value = row[order], np.unique(value[order], return_inverse=True)[1]
+    shared, step = np.zeros((len(sets), len(sets))), 4096
+    for first in range(0, int(value[-1]) + 1 if len(value) else 0, step):
+        a, b = np.searchsorted(value, [first, first + step])
+        has = np.zeros((len(sets), step), np.float32)
+        has[row[a:b], value[a:b] - first] = 1
+        shared += has @ has.T
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def _link_block(percent: int):
+    """For the documents of a block that are similar to others in it, the smallest id they reach."""
+    def run(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        sets = [np.frombuffer(v, np.uint64) for v in table.column("shingles").to_pylist()]
+        shared, n = shared_counts(sets), np.array([len(s) for s in sets])
+        a, b = np.nonzero(100 * shared >= percent * (n[:, None] + n[None, :] - shared))
+        reach, before = ids.copy(), None
+        while before is None or (reach != before).any():
+            before = reach.copy()
+            np.minimum.at(reach, a, before[b])
+        linked = reach != ids
+        return pa.table({"a": ids[linked], "b": reach[linked]})
+    return run
+
+
+def _link_long_lists(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of documents in long lists.
+
+    ``members`` has a row for each document (``doc_id``, ``n``, ``part``: its component so
+    far) in the lists of each head.  Lists with the same head are compared as one, so a
+    set moves once and not for every signature.  Documents in the head's own component
+    are compared only with those outside it.
+    """
+    own = members.where("doc_id = head").select("head", F.col("part").alias("main"))
+    members = members.join(own, "head", "left").withColumn("outside", ~F.col("part").eqNullSafe(F.col("main")))
+
+    def blocks(which: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(which) / BLOCK, F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / BLOCK_SHINGLES))
+
+    dealt = members.groupBy("head").agg(blocks(~F.col("outside")).alias("inner"), blocks(F.col("outside")).alias("outer")).where("outer > 0")
+    cells = members.join(dealt, "head").withColumn("block", F.expr(
+        "if(outside, inner + pmod(xxhash64(doc_id), outer), pmod(xxhash64(doc_id), greatest(inner, 1)))")) \
+        .withColumn("other", F.explode(F.expr("sequence(if(outside, 0, inner), inner + outer - 1)"))) \
+        .select("head", "doc_id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+
+    def pack(batches):
+        for batch in batches:
+            sets = [s.tobytes() for _, s in shingle_sets(batch.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    sets = docs.where(perhaps_in(members.select("doc_id"), F.col("doc_id"))).mapInArrow(pack, "doc_id long, shingles binary")
+    return cells.join(sets, "doc_id").groupBy("head", "x", "y").applyInArrow(_link_block(percent), "a long, b long")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_from: int = FREQUENT_FROM) -> DataFrame:
     """Group documents whose shingle sets have ``100 * shared >= percent * union``.
 
@@ -211,14 +277,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
     # Lists that still hold several components: compare their members across components.
     placed = lists.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .select("sign", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    mixed = placed.groupBy("sign").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("sign")
+    mixed = placed.groupBy("sign").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("members")) \
+        .where("x < y").select("sign", "members")
     placed = stored(placed.join(copies, F.col("doc_id") == F.col("a"), "left_anti").join(mixed, "sign").join(sizes, "doc_id"))
-    left, right = (placed.select("sign", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "part"))) for s in "ab")
+    short = placed.where(F.col("members") <= SHORT_LIST)
+    left, right = (short.select("sign", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "part"))) for s in "ab")
     across = left.join(right, "sign").where(
         f"part_a <> part_b and doc_id_a > doc_id_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct() \
         .join(first, ["a", "b"], "left_anti")
-    more = verified(across).where("similar").select("a", "b")
+    long = stored(placed.where(F.col("members") > SHORT_LIST).join(heads.select("sign", F.col("b").alias("head")), "sign")
+                  .select("head", "doc_id", "part", "n").distinct())
+    more = verified(across).where("similar").select("a", "b").union(_link_long_lists(docs, long, width, percent))
 
     groups = connected_components(groups.toDF("a", "b").union(more)).withColumnRenamed("id", "doc_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left") \
