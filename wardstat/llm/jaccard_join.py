@@ -44,7 +44,7 @@ FREQUENT_TABLE = 2_000_000
 SALTS = 64
 #: Members up to which a list is joined with itself; longer ones are compared in blocks
 #: of about this many documents and at most about this many shingles.
-SHORT_LIST, BLOCK, BLOCK_SHINGLES = 64, 1024, 4_000_000
+SHORT_LIST, BLOCK, BLOCK_SHINGLES = 64, 512, 2_000_000
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
