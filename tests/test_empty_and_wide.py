@@ -1,9 +1,10 @@
 """Metrics without rows, CSV text with line breaks, and more categories than one piece of work takes."""
 
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
-from wardstat.operators import metrics, prepare
+from wardstat.operators import conditions, features, metrics, prepare
+from wardstat.schemas import CONDITIONS, ENCOUNTERS, FEATURE_MATRIX, NUMERIC_FEATURES
 from wardstat.sources import extracts
 
 
@@ -42,3 +43,31 @@ def test_medians_are_exact_whatever_share_is_ranked(spark, monkeypatch, rows):
     got = dict(map(tuple, prepare.exact_medians(spark.createDataFrame(data, "feature string, value double")).collect()))
     even = sorted(v for f, v in data if f == "even")
     assert got == {"even": (even[499] + even[500]) / 2, "odd": 250.0 ** 2, "one": 3.0}
+
+
+def test_feature_summaries_without_rows(spark):
+    none = spark.createDataFrame([], FEATURE_MATRIX)
+    profile = features.feature_matrix_profile(none).collect()
+    assert sorted(r["feature"] for r in profile) == sorted(NUMERIC_FEATURES)
+    assert all((r["filled_count"], r["null_count"], r["median_value"]) == (0, 0, None) for r in profile)
+    medians = features.approx_feature_medians(none).collect()
+    assert len(medians) == len(NUMERIC_FEATURES) and all(r["approx_median"] is None for r in medians)
+
+
+def test_visits_of_one_patient_are_spread_over_tasks(spark):
+    def rows(schema, n, **values):
+        return spark.range(n).select(*[(values.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    visits = rows(ENCOUNTERS, 400, Id=F.col("id"), PATIENT=F.lit("p1"))
+    diagnosed = rows(CONDITIONS, 1, PATIENT=F.lit("p1"), DESCRIPTION=F.lit("Diabetes"))
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ("false", "-1")):
+            spark.conf.set(name, value)
+        got = conditions.chronic_condition_flags(visits, diagnosed).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert len(got) == 400 and all(r["Has_Diabetes"] == 1 for r in got)
+    assert len({r["task"] for r in got}) > 2

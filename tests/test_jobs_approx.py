@@ -66,6 +66,9 @@ def test_store_predictions_replaces_with_higher_ids(spark, small_dir, tmp_path):
     assert second.select("Prediction_Id").distinct().count() == second.count()
     assert second.select("TIMESTAMP").distinct().count() == 1
     assert wh.read(scoring.PREDICTIONS_TABLE).count() == second.count()
+    top = second.agg(F.max("Prediction_Id")).first()[0]
+    wh.write(scoring.PREDICTIONS_TABLE, scoring.empty_predictions(spark))
+    assert scoring.store_predictions(wh, _predictions(spark, t)).agg(F.min("Prediction_Id")).first()[0] > top
 
 
 def test_publish_and_export_reports(spark, small_dir, tmp_path):

@@ -93,15 +93,22 @@ def patient_condition_flags(conditions: DataFrame, flags=CONDITION_FLAGS) -> Dat
                    for col, word in flags]))
 
 
+#: Parts into which each patient's visits are dealt for the join with the patient's flags.
+VISIT_PARTS = 16
+
+
 def chronic_condition_flags(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """Diabetes, hypertension and heart-failure flags for every keyed visit.
 
     Past and future diagnoses both count.  Flags are reduced to one row per
-    patient before the join, so the join is many-to-one.
+    patient before the join, so the join is many-to-one.  A patient's visits are
+    dealt into parts, each with its own copy of the flags, so that no task gets all
+    visits of a patient who has very many.
     """
-    e = key_rows(encounters).select("Id", "PATIENT")
-    flags = patient_condition_flags(conditions)
-    joined = e.join(flags, on="PATIENT", how="left")
+    e = key_rows(encounters).select("Id", "PATIENT", F.pmod(F.hash("Id"), F.lit(VISIT_PARTS)).alias("part"))
+    flags = patient_condition_flags(conditions).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(VISIT_PARTS - 1))))
+    joined = e.join(flags, on=["PATIENT", "part"], how="left")
     return joined.select(F.col("Id").alias("Encounter_Id"),
                          *[F.coalesce(F.col(col), F.lit(0)).cast("int").alias(col)
                            for col, _ in CONDITION_FLAGS])

@@ -63,6 +63,17 @@ def ml_feature_matrix(patients: DataFrame, encounters: DataFrame, conditions: Da
     )
 
 
+def labelled_visits(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The matrix's rows with their label, county and age only.
+
+    Reads no conditions, observations or medications.
+    """
+    people = key_rows(patients).select(F.col("Id").alias("Patient_Id"), "BIRTHDATE", "COUNTY")
+    return (readmission_base(encounters).select("Encounter_Id", "PATIENT", "START", LABEL)
+            .join(people, F.col("PATIENT") == F.col("Patient_Id"))
+            .select("Encounter_Id", "Patient_Id", "COUNTY", age_years("BIRTHDATE", "START").alias("Age"), LABEL))
+
+
 def conform_matrix(df: DataFrame) -> DataFrame:
     """Select the matrix columns in order with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_MATRIX.fields])
@@ -132,6 +143,12 @@ def _long_numeric(matrix: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     return matrix.select(pairs.alias("p")).select("p.feature", "p.value")
 
 
+def _per_feature(summary: DataFrame, features) -> DataFrame:
+    """One row of ``summary`` per feature, also for features without any values."""
+    names = summary.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(summary, "feature", "left")
+
+
 def feature_matrix_profile(matrix: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     """Filled and missing counts, range, mean and exact median per numeric feature.
 
@@ -148,7 +165,8 @@ def feature_matrix_profile(matrix: DataFrame, features=NUMERIC_FEATURES) -> Data
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"))
     medians = exact_medians(long).withColumnRenamed("median", "median_value")
-    return stats.join(F.broadcast(medians), "feature", "left")
+    return _per_feature(stats.join(F.broadcast(medians), "feature", "left"), features) \
+        .fillna(0, ["filled_count", "null_count"])
 
 
 def approx_feature_medians(matrix: DataFrame, features=NUMERIC_FEATURES,
@@ -160,8 +178,8 @@ def approx_feature_medians(matrix: DataFrame, features=NUMERIC_FEATURES,
     values of a feature in one place.
     """
     long = _long_numeric(matrix, features)
-    return long.groupBy("feature").agg(
-        F.percentile_approx("value", 0.5, accuracy).cast("double").alias("approx_median"))
+    return _per_feature(long.groupBy("feature").agg(
+        F.percentile_approx("value", 0.5, accuracy).cast("double").alias("approx_median")), features)
 
 
 # ---------------------------------------------------------------- reference SQL

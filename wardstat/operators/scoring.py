@@ -49,16 +49,16 @@ def store_predictions(warehouse: Warehouse, enriched: DataFrame,
                       run_ts: dt.datetime | None = None) -> DataFrame:
     """Replace the stored predictions with ``enriched`` and return the stored rows.
 
-    ``Prediction_Id`` continues above the largest id stored before; ids are
+    ``Prediction_Id`` continues above the largest id in any earlier version, also
+    when the newest one was emptied; ids are
     assigned per partition without a global sort.  ``TIMESTAMP`` is one run
     time for all rows.  The new version becomes visible only once the write
     has committed, so a failure leaves the earlier table whole.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    previous = warehouse.read(PREDICTIONS_TABLE)
-    start = 0
-    if previous is not None:
-        start = previous.agg(F.max("Prediction_Id")).first()[0] or 0
+    versions = reversed(warehouse.committed_versions(PREDICTIONS_TABLE))
+    highest = (warehouse.spark.read.parquet(v).agg(F.max("Prediction_Id")).first()[0] for v in versions)
+    start = next((h for h in highest if h is not None), 0)
     rows = enriched.select(
         (F.lit(start + 1) + F.monotonically_increasing_id()).alias("Prediction_Id"),
         "ENCOUNTER_ID", "PATIENT_ID", "DISCHARGE_DATE", "PREDICTED_READMISSION_CLASS",

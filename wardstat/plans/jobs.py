@@ -22,6 +22,7 @@ FEATURE_TABLE = "ml_feature_matrix"
 PREVIEW_TABLE = "feature_preview"
 BALANCE_TABLE = "target_distribution"
 REFERENCE_CHECK_TABLE = "prediction_reference_check"
+ROW_COUNT_TABLE = "prediction_row_count"
 
 
 def _tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -57,7 +58,8 @@ def batch_score_predictions(spark: SparkSession, warehouse: Warehouse,
     replace ``readmission_predictions``; returns the stored rows.
 
     The predictions are checked against encounters and patients, and the
-    orphan counts are stored in ``prediction_reference_check``.
+    orphan counts are stored in ``prediction_reference_check``; the number of
+    stored rows goes to ``prediction_row_count``.
     """
     path = training.latest_model_path(warehouse, training.BOOSTED)
     if path is None:
@@ -73,6 +75,7 @@ def batch_score_predictions(spark: SparkSession, warehouse: Warehouse,
         [("readmission_predictions", "ENCOUNTER_ID", "encounters", "Id"),
          ("readmission_predictions", "PATIENT_ID", "patients", "Id")])
     warehouse.write(REFERENCE_CHECK_TABLE, check.coalesce(1))
+    warehouse.write(ROW_COUNT_TABLE, quality.table_row_counts({scoring.PREDICTIONS_TABLE: stored}))
     return stored
 
 

@@ -21,9 +21,9 @@ from wardstat.operators import scoring as scoring_ops
 from wardstat.plans import jobs, load, training
 from wardstat.schemas import CLINICAL_TABLES
 from wardstat.sources import cleaning
-from wardstat.sources.warehouse import Warehouse
+from wardstat.sources.warehouse import Warehouse, modified
 from wardstat.session import checkpoint_dir, prepare_session
-from wardstat.sources.tables import read_table
+from wardstat.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str):
@@ -53,6 +53,15 @@ def matrix(spark: SparkSession, data_dir: str, materialize: bool = False) -> Dat
     return out
 
 
+def labelled_visits(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The feature matrix's rows with label, county and age only; ``materialize`` as in :func:`matrix`."""
+    out = features.labelled_visits(*_t(spark, data_dir, "patients", "encounters"))
+    if materialize:
+        checkpoint_dir(spark)
+        out = out.checkpoint()
+    return out
+
+
 # ---- visit sequencing
 
 def prior_visits(spark, data_dir):
@@ -159,11 +168,11 @@ def feature_preview(spark, data_dir):
 
 
 def target_distribution(spark, data_dir):
-    return features.target_distribution(matrix(spark, data_dir))
+    return features.target_distribution(labelled_visits(spark, data_dir))
 
 
 def readmission_rate_by_county(spark, data_dir):
-    return features.readmission_rate_by_county(matrix(spark, data_dir))
+    return features.readmission_rate_by_county(labelled_visits(spark, data_dir))
 
 
 def readmission_rate_by_comorbidity(spark, data_dir):
@@ -171,7 +180,7 @@ def readmission_rate_by_comorbidity(spark, data_dir):
 
 
 def readmission_rate_by_age_band(spark, data_dir):
-    return features.readmission_rate_by_age_band(matrix(spark, data_dir))
+    return features.readmission_rate_by_age_band(labelled_visits(spark, data_dir))
 
 
 def length_of_stay_by_class(spark, data_dir):
@@ -217,7 +226,10 @@ def normalize_missing_values(spark, data_dir):
 
 
 def warehouse(spark, data_dir) -> Warehouse:
-    return Warehouse(spark, f"{work_root(spark, data_dir)}/warehouse")
+    """The work warehouse of the tables in ``data_dir``; changed tables get a new one."""
+    state = "\n".join(modified(spark, table_path(data_dir, n)) for n in CLINICAL_TABLES)
+    version = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
+    return Warehouse(spark, f"{work_root(spark, data_dir)}/warehouse-{version}")
 
 
 def load_clinical_warehouse(spark, data_dir):
@@ -285,5 +297,5 @@ def select_features(spark, data_dir):
 
 
 def stratified_split(spark, data_dir):
-    return prepare.stratified_split(matrix(spark, data_dir, materialize=True)).select(
+    return prepare.stratified_split(labelled_visits(spark, data_dir, materialize=True)).select(
         "Encounter_Id", "Target_Readmitted_30D", "split")

@@ -27,6 +27,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def modified(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at ``path`` is written again."""
+    fs, p = _fs(spark, path)
+    files = fs.listStatus(p)
+    return " ".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def new_run_id() -> str:
     """Sortable, unique run identifier (nanosecond clock plus random suffix)."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
