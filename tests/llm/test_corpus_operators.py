@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardstat.llm import (decontamination, jaccard_join, language_mix, license_scan, line_dedup, piece_codec, quality,
                           token_store, vector_dedup, warc)
 from wardstat.llm.shared import connected_components
@@ -132,6 +133,15 @@ def test_repeated_passages_stay_once(spark):
         assert len(got[i]["text"].split("\n")) + got[i]["lines_removed"] in (len(texts[i].split("\n")), len(texts[i].split("\n")) + 1)
 
 
+def test_documents_of_repeated_passages_alone_leave_nothing(spark):
+    rng = random.Random(11)
+    texts = ["\n".join(sentence(rng, 6) for _ in range(rng.randint(2, 9))) for _ in range(40)]
+    spaced = "\n\n\n\n".join(sentence(rng, 6) for _ in range(3))
+    docs = table(spark, [*texts, spaced, *texts, texts[3] + "\n" + texts[8], "\n" + spaced + "\n"])
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate([*texts, spaced]))
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software, to deal in it. "
            "The above copyright notice and this permission notice shall be included in all\n copies. "

@@ -1,11 +1,11 @@
-"""Removal of repeated multi-line passages by content-defined chunks of lines.
+"""Removal of repeated multi-line passages, found by the hashes of neighbouring lines.
 
-A text's lines are cut into chunks where a rolling hash over the hashes of
-neighbouring lines hits a fixed pattern.  Cuts depend on the lines around them
-alone, so a passage inserted further up shifts no boundary and the same passage
-gives the same chunks in every document.  A chunk of several lines that occurs
-more than once in the corpus stays where it comes first and is removed elsewhere,
-after its bytes have been compared.
+A hash over two lines is rolled down every text.  Where such a pair of lines occurred
+before, both lines stand in a repeated passage; where the hashes stop being known, the
+passage ends.  Passages of any length from two lines on are found this way, at any
+place, and a passage inserted further up changes nothing for those below.  A line is
+removed after its bytes have been compared with those of the earlier place, so every
+line of the corpus stays at least where it comes first.
 
 Everything runs as built-in Spark expressions; no Python touches the rows.
 """
@@ -16,67 +16,67 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from wardstat.llm.shared import bind, stored
 
-#: Lines the rolling hash covers, and the mean number of lines from cut to cut.
-WINDOW = 2
-MEAN_LINES = 3
 
+def lines_of(text: Column) -> Column:
+    """The text's lines; joined by line feeds they give the text."""
+    return F.split(text, "\n", -1)
 
-def chunks(text: Column, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> Column:
-    """The text's chunks in order, each an array of lines; joined by line feeds they give the text."""
-    def cut_after(hashes: Column, i: Column) -> Column:
-        rolled = F.lit(0).cast("long")
-        for back in range(window):
-            rolled = F.xxhash64(rolled, F.get(hashes, i - back))
-        return F.pmod(rolled, F.lit(mean_lines)) == 0
 
-    def cut(lines: Column) -> Column:
-        last = F.size(lines) - 1
-        places = lambda hashes: F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((i >= window - 1) & cut_after(hashes, i)))
-        ends = bind(F.transform(lines, lambda x: F.xxhash64(x)), places)
-        return bind(ends, lambda e: F.transform(
-            e, lambda end, k: bind(F.when(k == 0, 0).otherwise(F.get(e, k - 1) + 1), lambda start: F.slice(lines, start + 1, end - start + 1))))
+def pair_marks(text: Column) -> Column:
+    """A hash for each line with the next one, in order; null where both are white space."""
+    has_word = lambda line: line.rlike(r"\S")
+    mark = lambda lines, i: bind(F.slice(lines, i, 2), lambda p: F.when(has_word(p[0]) | has_word(p[1]), F.xxhash64(p[0], p[1])))
+    return bind(lines_of(text), lambda lines: F.when(F.size(lines) > 1, F.transform(F.sequence(F.lit(1), F.size(lines) - 1), lambda i: mark(lines, i))))
 
-    return bind(F.split(text, "\n", -1), cut)
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines in passages of two or more lines that occurred before: ``doc_id`` and ``line`` (its number, from 0).
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Multi-line chunks that occurred before: ``doc_id``, ``chunk`` (its number, from 0) and ``lines``.
-
-    Of equal chunks the one in the smallest ``doc_id``, there the first, is not listed.
-    Chunks of white space alone are never listed.
+    Places are ordered by ``doc_id`` and line.  The earlier place may be in the same
+    document, but does not overlap the later one.
+    """
+    marks = stored(docs.select("doc_id", F.posexplode(pair_marks(F.col("text"))).alias("line", "mark")).where("mark is not null"))
+    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = marks.join(first.select("mark", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")), "mark") \
+        .where("doc_id <> first_doc or line > first_line + 1")
+    suspects = stored(pairs.select("doc_id", F.explode(F.array(*[
+        F.struct((F.col("line") + k).alias("line"), F.struct("first_doc", (F.col("first_line") + k).alias("first_line")).alias("first"))
+        for k in (0, 1)])).alias("s")).groupBy("doc_id", "s.line").agg(F.min("s.first").alias("first")).select("doc_id", "line", "first.*"))
+
+    # Fetch the bytes of the suspects and of their earlier places alone, then compare them.
+    firsts = suspects.select("first_doc", "first_line").distinct()
+    wanted = suspects.withColumn("is_first", F.lit(False)) \
+        .union(firsts.select("first_doc", "first_line", "first_doc", "first_line", F.lit(True))) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "first_doc", "first_line", "is_first")).alias("wanted"))
+    texts = stored(docs.join(wanted, "doc_id").select("doc_id", F.explode(bind(F.struct(lines_of(F.col("text")).alias("lines"), "wanted"), lambda d: F.transform(
+        d["wanted"], lambda w: F.struct(w.alias("w"), F.get(d["lines"], w["line"]).alias("bytes"))))).alias("s")).select("doc_id", "s.w.*", "s.bytes"))
+    earlier = texts.where("is_first").select("first_doc", "first_line", F.col("bytes").alias("first_bytes"))
+    return texts.where("not is_first").join(earlier, ["first_doc", "first_line"]).where("bytes = first_bytes").select("doc_id", "line")
+
+
+def without(text: Column, out: Column) -> Column:
+    """What is left of a text without the lines numbered in ``out`` (ascending): ``text`` and ``lines_removed``.
+
+    White space that is left alone before, between or after removed lines goes with them.
     """
-    def numbered(d: DataFrame) -> DataFrame:
-        return d.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("chunk", "lines")) \
-            .where(F.size("lines") > 1).withColumn("bytes", F.array_join("lines", "\n")).where(r"bytes rlike '\\S'")
-
-    place = F.struct("doc_id", "chunk")
-    marks = stored(numbered(docs).select("doc_id", "chunk", F.xxhash64("bytes", F.length("bytes")).alias("mark")))
-    first = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    suspects = stored(marks.join(first.select("mark", "first"), "mark"))
-
-    # Fetch the bytes of the suspects alone, then compare each with its mark's first chunk.
-    wanted = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "mark", (place == F.col("first")).alias("is_first"))).alias("wanted"))
-    texts = docs.join(wanted, "doc_id").select("doc_id", "wanted", chunks(F.col("text")).alias("parts")) \
-        .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
-            w["chunk"].alias("chunk"), w["mark"].alias("mark"), w["is_first"].alias("is_first"),
-            F.get(F.col("parts"), w["chunk"]).alias("lines")))).alias("s")).select("doc_id", "s.*")
-    texts = stored(texts)
-    firsts = texts.where("is_first").select("mark", F.col("lines").alias("first_lines"))
-    return texts.where("not is_first").join(firsts, "mark").where("lines = first_lines").select("doc_id", "chunk", "lines")
+    def cut(lines: Column, ends: Column) -> Column:
+        stretch = lambda end, k: bind(F.when(k == 0, -1).otherwise(F.get(ends, k - 1)), lambda last: F.slice(lines, last + 2, end - last - 1))
+        kept = F.flatten(F.filter(F.transform(ends, stretch), lambda s: F.exists(s, lambda line: line.rlike(r"\S"))))
+        return bind(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("lines_removed")))
+
+    return bind(lines_of(text), lambda lines: bind(F.array_append(out, F.size(lines)), lambda ends: cut(lines, ends)))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated multi-line chunks removed from ``text``, and ``lines_removed`` (int).
+    """``docs`` with repeated multi-line passages removed from ``text``, and ``lines_removed`` (int).
 
     ``docs`` needs a unique ``doc_id`` and ``text``; other columns are kept as they
     are, except that one named ``lines_removed`` is replaced.  Null texts stay null
-    and texts without repeated chunks stay as they are, byte for byte; a text that
+    and texts without repeated passages stay as they are, byte for byte; a text that
     only repeats others becomes empty.
     """
-    out = repeated_chunks(docs.select("doc_id", "text")).groupBy("doc_id") \
-        .agg(F.collect_set("chunk").alias("_out"), F.sum(F.size("lines")).cast("int").alias("_lines"))
-    kept = F.array_join(F.flatten(bind(F.struct(chunks(F.col("text")).alias("parts"), F.col("_out").alias("out")), lambda s: F.filter(
-        s["parts"], lambda _, k: ~F.array_contains(s["out"], k)))), "\n")
+    out = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("_out"))
     return docs.drop("lines_removed").join(out, "doc_id", "left") \
-        .withColumn("text", F.when(F.col("_out").isNull(), F.col("text")).otherwise(kept)) \
-        .select(*[c for c in docs.columns if c != "lines_removed"], F.coalesce("_lines", F.lit(0)).alias("lines_removed"))
+        .withColumn("_left", F.when(F.col("_out").isNotNull(), without(F.col("text"), F.col("_out")))) \
+        .withColumn("text", F.when(F.col("_out").isNull(), F.col("text")).otherwise(F.col("_left.text"))) \
+        .select(*[c for c in docs.columns if c != "lines_removed"], F.coalesce("_left.lines_removed", F.lit(0)).alias("lines_removed"))
