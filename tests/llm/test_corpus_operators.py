@@ -142,6 +142,21 @@ def test_documents_of_repeated_passages_alone_leave_nothing(spark):
     assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate([*texts, spaced]))
 
 
+def test_short_repeated_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(12)
+    texts = ["\n".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 12))) for _ in range(80)]
+    seen, want = {}, []
+    for doc, lines in enumerate(t.split("\n") for t in texts):
+        out = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            first = seen.setdefault(pair, (doc, i))
+            if first[0] != doc or i > first[1] + 1:
+                out |= {i, i + 1}
+        want.append((doc, "\n".join(x for i, x in enumerate(lines) if i not in out), len(out)))
+    got = line_dedup.dedup_lines(table(spark, texts)).select("doc_id", "text", "lines_removed").collect()
+    assert sorted(map(tuple, got)) == want and sum(0 < n < 4 for _, _, n in want) > 10
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software, to deal in it. "
            "The above copyright notice and this permission notice shall be included in all\n copies. "
