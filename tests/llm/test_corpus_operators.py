@@ -169,6 +169,16 @@ def test_licences(spark):
     assert all(got[5 + i] == [] for i in range(len(ODD)))
 
 
+def test_leaks_of_long_items(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, n) for n in (130, 200, 300, 900, 20)]
+    reworded = [" ".join(w for i, w in enumerate(item.split()) if i % 8) for item in items[:4]]
+    texts = [f"{sentence(rng, 45, 'mnop')} {item} {sentence(rng, 70, 'mnop')}" for item in items + reworded]
+    texts += [" ".join(items[3].split()[:300]), sentence(rng, 900, "mnop")]
+    got = decontamination.find_leaks(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [*((i, i) for i in range(5)), *((5 + i, i) for i in range(4))]
+
+
 def test_leaks_word_for_word_and_reworded(spark):
     rng = random.Random(2)
     items = [sentence(rng, n) for n in (12, 25, 40)]

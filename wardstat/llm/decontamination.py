@@ -3,7 +3,8 @@
 Latent semantic retrieval finds candidates: texts are read in passages of 32
 words, their TF-IDF vectors over the benchmark's vocabulary are reduced by a
 randomised SVD that is computed over all documents, and every pair of
-neighbouring passages is compared with every benchmark item by cosine.  A
+neighbouring passages is compared by cosine with every stretch of about two
+passages of every benchmark item, so that items of any length are found.  A
 candidate is a leak if the longest common subsequence of words covers enough of
 the item and, for items with an answer, the answer stands nearby too.
 
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame, functions as F
 from wardstat.llm.texthash import hash_spans, runs, text_blocks
 
 PASSAGE = 32
-#: Benchmark items that are searched for at once.
-ITEMS_AT_ONCE = 1000
-#: Latent dimensions beyond one per item, and random directions used beyond those.
+#: Stretches of benchmark items that are searched for at once, on average.
+STRETCHES_AT_ONCE = 1000
+#: Latent dimensions beyond one per stretch, and random directions used beyond those.
 TOPICS, EXTRA = 64, 32
 #: Terms in a larger share of all passages say little about a passage's content.
 COMMON = 0.005
-#: Candidates have this cosine at least, and this share of the item's own vector.
+#: Candidates have this cosine at least, and this share of the stretch's own vector.
 COSINE, CONTAINED = 0.2, 0.35
 _INSIDE = np.zeros(256, bool)
 _INSIDE[[*b"0123456789", *range(97, 123), *range(128, 256)]] = True
@@ -52,6 +53,11 @@ class Items:
     answers: list[np.ndarray]
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
+    def stretches(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """The items in stretches of about two passages, and the item of each."""
+        parts = [np.array_split(t, max(round(len(t) / (2 * PASSAGE)), 1)) for t in self.terms]
+        return [s for own in parts for s in own], np.repeat(np.arange(len(parts)), [len(own) for own in parts])
+
     @staticmethod
     def read(table: pa.Table) -> Items:
         column = lambda name: [h[a:b] for _, h, f in _words(table.column(name).combine_chunks()) for a, b in zip(f[:-1], f[1:])]
@@ -112,7 +118,7 @@ def latent_space(docs: DataFrame, items: Items, seed: int = 7) -> np.ndarray:
     its transpose with random directions, Y = A'(A R), from which the leading right
     singular vectors follow without another pass (Nystroem's method).
     """
-    size = len(items.vocabulary)
+    size, stretches = len(items.vocabulary), items.stretches()[0]
 
     def frequencies(total, column):
         for _, _, _, base, _, terms, _ in _passages(items, column):
@@ -122,11 +128,11 @@ def latent_space(docs: DataFrame, items: Items, seed: int = 7) -> np.ndarray:
     counts = _column_sums(docs, 1, size + 1, frequencies)[:, 0]
     items.idf = np.log((counts[size] + 1) / (counts[:size] + 1)) + 1
     weights = np.where(counts[:size] > COMMON * counts[size] + 1, 0, items.idf)
-    for own in items.terms:
+    for own in stretches:
         own = np.unique(own)
         if weights[own].sum() < items.idf[own].sum() / 2:  # mostly common terms, as when many texts quote the item
             weights[own] = items.idf[own]
-    rank = min(len(items.terms) + TOPICS, size)
+    rank = min(len(stretches) + TOPICS, size)
     width = min(rank + EXTRA, size)
     directions = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, width)))[0]
     projected = (directions * weights[:, None]).astype(np.float32)
@@ -146,7 +152,7 @@ def latent_space(docs: DataFrame, items: Items, seed: int = 7) -> np.ndarray:
 
     y = _column_sums(docs, width, size, multiply) * weights[:, None]
     strength = np.linalg.norm(y, 2) + 1
-    for own in items.terms:  # the items count as frequent passages, so that none lies outside the space
+    for own in stretches:  # they count as frequent passages, so that none lies outside the space
         terms, times = np.unique(own, return_counts=True)
         x = times * weights[terms]
         x /= np.linalg.norm(x) + 1e-12
@@ -199,7 +205,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> Dat
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     benchmark = benchmark.select("item_id", "text", answer.alias("answer")).where("item_id is not null")
-    blocks = -(-benchmark.count() // ITEMS_AT_ONCE)
+    stretches = F.greatest(F.round(F.size(F.split("text", r"[^\p{L}\p{N}]+")) / (2 * PASSAGE)), F.lit(1))
+    blocks = -(-int(benchmark.agg(F.sum(stretches)).first()[0] or 0) // STRETCHES_AT_ONCE)
     kind = benchmark.schema["item_id"].dataType.simpleString()
     found = [_search(docs, Items.read(benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow()), kind, least)
              for k in range(blocks)]
@@ -213,13 +220,14 @@ def _search(docs: DataFrame, items: Items, kind: str, least: float) -> DataFrame
     if not len(items.vocabulary):
         return docs.select("doc_id", F.lit(None).cast(kind), F.lit(0.0)).limit(0)
     latent = latent_space(docs, items)
-    queries = np.stack([latent[t].sum(0) for t in items.terms])
+    stretches, owners = items.stretches()
+    queries = np.stack([latent[t].sum(0) for t in stretches])
     lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-12)
     queries /= lengths[:, None]
-    shared = docs.sparkSession.sparkContext.broadcast((items, latent, queries, lengths))
+    shared = docs.sparkSession.sparkContext.broadcast((items, latent, queries, lengths, owners))
 
     def search(batches):
-        items, latent, queries, lengths = shared.value
+        items, latent, queries, lengths, owners = shared.value
         for batch in batches:
             rows, hits, shares = [], [], []
             for block, terms, first, base, passages, known, times in _passages(items, batch.column("text")):
@@ -232,8 +240,8 @@ def _search(docs: DataFrame, items: Items, kind: str, least: float) -> DataFrame
                 norms = np.linalg.norm(vectors, axis=1)
                 used = np.flatnonzero(norms > 1e-6)
                 along = vectors[used] @ queries.T
-                near, item = np.nonzero((along >= COSINE * norms[used, None]) & (along >= CONTAINED * lengths))
-                places = used[near]
+                near, stretch = np.nonzero((along >= COSINE * norms[used, None]) & (along >= CONTAINED * lengths))
+                places, item = np.unique([used[near], owners[stretch]], axis=1)
                 texts = np.searchsorted(base, places, "right") - 1
                 best: dict[tuple[int, int], float] = {}
                 for place, text, k in zip(places.tolist(), texts.tolist(), item.tolist()):
