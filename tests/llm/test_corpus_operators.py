@@ -169,6 +169,14 @@ def test_licences(spark):
     assert all(got[5 + i] == [] for i in range(len(ODD)))
 
 
+def test_licence_versions_after_semicolons_and_colons(spark):
+    notice = ("This is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as\n"
+              " * published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.")
+    texts = [notice.format("General", "2"), notice.format("Lesser General", "2.1"), "# SPDX-License-Identifier: GPL-2.0+", "MIT License; all rights reserved"]
+    got = {r["doc_id"]: r["licences"] for r in license_scan.scan_licences(table(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == [["GPL-2.0-or-later"], ["LGPL-2.1"], ["GPL-2.0-or-later"], ["MIT", "All-Rights-Reserved"]]
+
+
 def test_leaks_of_long_items(spark):
     rng = random.Random(9)
     items = [sentence(rng, n) for n in (130, 200, 300, 900, 20)]

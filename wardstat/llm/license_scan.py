@@ -23,9 +23,9 @@ KEYWORDS = "licen[cs]|copyright|permission|redistribut|warrant|rights reserved|p
 SENTENCES = [
     ("spdx-mit", r"spdx license identifier mit\b"),
     ("spdx-apache-2.0", r"spdx license identifier apache 2 0\b"),
-    ("spdx-gpl-2.0-or-later", r"spdx license identifier gpl 2 0 (or later|\+)"),
+    ("spdx-gpl-2.0-or-later", r"spdx license identifier gpl 2 0( or later|\+)"),
     ("spdx-gpl-2.0", r"spdx license identifier gpl 2 0\b"),
-    ("spdx-gpl-3.0-or-later", r"spdx license identifier gpl 3 0 (or later|\+)"),
+    ("spdx-gpl-3.0-or-later", r"spdx license identifier gpl 3 0( or later|\+)"),
     ("spdx-gpl-3.0", r"spdx license identifier gpl 3 0\b"),
     ("spdx-bsd-3", r"spdx license identifier bsd 3 clause\b"),
     ("spdx-bsd-2", r"spdx license identifier bsd 2 clause\b"),
@@ -121,10 +121,11 @@ def licence_sentences(text: Column) -> Column:
 
     Sentences end at a full stop, exclamation or question mark, colon or semicolon
     before white space, and at blank lines; a single line break is a space, since
-    licence texts are wrapped.  Comment signs at the start of lines are dropped.
+    licence texts are wrapped.  A semicolon before the version of a licence and the
+    colon of an SPDX identifier end none.  Comment signs at the start of lines are dropped.
     """
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:/?\*+/?|//+|#+|--+|;+)[ \t]?", "")
-    sentences = F.split(plain, r"(?<=[.!?:;])\s+|\n\s*\n")
+    sentences = F.split(plain, r"(?i)(?<=[.!?:;])(?<!spdx-license-identifier:)(?!(?<=;)\s+(?:either\s+)?version\b)\s+|\n\s*\n")
 
     def identify(sentence: Column) -> Column:
         def look_up(s: Column) -> Column:
