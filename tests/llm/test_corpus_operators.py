@@ -177,6 +177,20 @@ def test_licence_versions_after_semicolons_and_colons(spark):
     assert [got[i] for i in range(4)] == [["GPL-2.0-or-later"], ["LGPL-2.1"], ["GPL-2.0-or-later"], ["MIT", "All-Rights-Reserved"]]
 
 
+def test_every_known_licence_sentence_is_found_when_wrapped(spark):
+    def examples(pattern):
+        group = re.search(r"\(([^()]*)\)(\??)", pattern)
+        if not group:
+            return pattern.split("|")
+        return [e for option in group[1].split("|") + [""] * bool(group[2]) for e in examples(pattern[:group.start()] + option + pattern[group.end():])]
+
+    plain = [re.sub(r"\\b|,\?| \?|\\(?=\+)", "", p.replace(".*", "x").replace("[cs]", "c")) for _, p in license_scan.SENTENCES]
+    known = sorted({e for p in plain for e in examples(p)})
+    texts = [*known, *(e.replace(" ", "\n") for e in known), "Distributed under GPL-3.0"]
+    got = license_scan.scan_licences(table(spark, texts)).where("size(licence_sentences) <> 1").select("text").collect()
+    assert len(known) > len(plain) and got == []
+
+
 def test_leaks_of_long_items(spark):
     rng = random.Random(9)
     items = [sentence(rng, n) for n in (130, 200, 300, 900, 20)]

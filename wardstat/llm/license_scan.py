@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from wardstat.llm.shared import bind
 
 #: Words of which every known sentence has at least one; other texts are not split.
-KEYWORDS = "licen[cs]|copyright|permission|redistribut|warrant|rights reserved|public domain|creative ?commons|cc0|cc[ -]by|spdx|liab|endorse"
+#: They are looked for before normalisation, so any signs or line breaks may part them.
+KEYWORDS = ("licen[cs]|copyright|permission|redistribut|warrant|rights reserved|public domain|creative commons|attribution|cc0|cc by|spdx|liab|endorse"
+            "|released under|distributed under").replace(" ", r"[^\p{L}\p{N}]+")
 
 #: Known sentences: identifier and the pattern that finds it in a normalised
 #: sentence (lower case, words and digits separated by single spaces).
