@@ -229,6 +229,9 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [x["lang"] for x in got[0]] == ["aa", "cc"] and abs(got[0][0]["share"] - 2 / 3) < 0.05
     assert all(got[i][0]["lang"] == "und" and got[i][0]["share"] == 0 for i in (1, 2, 3, 8))
     assert language_mix.learn(docs.limit(0))[0] == []
+    signs = table(spark, ["12 – 34", "5 €", "\U0001f600", "– a"])
+    got = {r["doc_id"]: r["l"][0]["lang"] for r in signs.select("doc_id", language_mix.detect(F.col("text"), names, model).alias("l")).collect()}
+    assert [got[i] == "und" for i in range(4)] == [True, True, True, False]
 
 
 def test_quality_on_held_out_documents(spark):

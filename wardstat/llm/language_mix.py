@@ -131,4 +131,5 @@ def detect(text: Column, names: list[str], model: np.ndarray, penalty: float = 2
                                             for k in np.argsort(-own, kind="stable") if own[k] > 0]
         return pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
 
-    return infer(text)
+    # The models take every byte beyond ASCII for a letter, also those of dashes and emoji.
+    return infer(F.when(text.rlike(r"\p{L}"), text))
