@@ -7,8 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardstat.llm import (decontamination, jaccard_join, language_mix, license_scan, line_dedup, piece_codec,
-                          quality, token_store, vector_dedup)
+from wardstat.llm import (decontamination, exact_copies, jaccard_join, language_mix, license_scan, line_dedup, piece_codec,
+                          quality, token_store, vector_dedup, whitening)
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +76,30 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near-copies and its group."""
     return vector_dedup.near_copies(read_table(spark, data_dir, "embeddings"))
+
+
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the document of the same text, white space aside, that stays."""
+    return exact_copies.copies(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's first 32 whitened components, one row each, with measures of the fit.
+
+    The embeddings are rounded down to steps of 1/64 and shifted to positive whole
+    numbers first, so that ``deviation``, the squared distance from the mean times the
+    square of the number of vectors, is exact.
+    """
+    rows = read_table(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding"))) \
+        .select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    model = whitening.fit(rows.select("x"))
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    n, sums = F.lit(model.count).cast("long"), F.array(*(F.lit(int(t)).cast("long") for t in model.totals))
+    deviation = F.aggregate(F.zip_with("x", sums, lambda x, s: (n * x - s) * (n * x - s)), F.lit(0).cast("long"), lambda a, b: a + b)
+    parts = whitening.whiten(rows.select("vec_id", deviation.alias("deviation"), "x"), "x", model)
+    error = whitening.identity_error(parts.select("x"))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return parts.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(explained, "at").alias("explained"),
+        F.lit(error).alias("identity_error"))
