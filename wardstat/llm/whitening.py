@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
 from wardstat.llm.shared import stored
 
@@ -257,7 +257,7 @@ def fit(vectors: DataFrame, components: int = 32) -> Whitening | None:
 
 def whiten(df: DataFrame, column: str, model: Whitening) -> DataFrame:
     """Replace the vectors in ``column`` by their components, an array of doubles; rows of another length go."""
-    others = [f for f in df.schema.fields if f.name != column]
+    place = df.columns.index(column)
     project = model.directions / np.sqrt(model.variances)
     size = len(model.totals)
 
@@ -266,10 +266,9 @@ def whiten(df: DataFrame, column: str, model: Whitening) -> DataFrame:
             for rows in _matrices([batch.select([column])], size):
                 parts = centre(rows, model.count, model.totals) @ project
                 ends = np.arange(len(parts) + 1, dtype=np.int32) * parts.shape[1]
-                yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in others] + [pa.ListArray.from_arrays(ends, parts.ravel())],
-                                                 [f.name for f in others] + [column])
+                yield batch.set_column(place, column, pa.ListArray.from_arrays(ends, parts.ravel()))
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"`{column}` array<double>"])
+    schema = StructType([StructField(column, ArrayType(DoubleType())) if f.name == column else f for f in df.schema.fields])
     return df.where(F.size(column) == size).mapInArrow(apply, schema)
 
 
