@@ -24,7 +24,7 @@ from wardstat.operators.keying import key_rows
 from wardstat.operators.medications import distinct_drugs_by_encounter
 from wardstat.operators.observations import SQL_LENIENT_NUMBER, vitals_by_encounter
 from wardstat.operators.prepare import exact_medians
-from wardstat.operators.visits import SEQUENCED_CTE, readmission_base
+from wardstat.operators.visits import SEQUENCED_CTE, open_visits, readmission_base
 from wardstat.operators.sql_common import (KEYED_CTES, sql_days, sql_ratio_rounded,
                                            sql_utc_date)
 from wardstat.schemas import FEATURE_MATRIX, LABEL, NUMERIC_FEATURES
@@ -34,12 +34,15 @@ _BASE_COLUMNS = ["PATIENT", "START", "ENCOUNTERCLASS", "REASONCODE", "Length_Of_
                  "Target_Readmitted_30D"]
 
 
-def ml_feature_matrix(patients: DataFrame, encounters: DataFrame, conditions: DataFrame,
-                      observations: DataFrame, medications: DataFrame) -> DataFrame:
-    """The 23-column feature matrix (see module docstring)."""
-    base = readmission_base(encounters)
+def visit_features(base: DataFrame, patients: DataFrame, conditions: DataFrame,
+                   observations: DataFrame, medications: DataFrame, keep=()) -> DataFrame:
+    """The 23 matrix columns for the visits in ``base``, then its columns named in ``keep``.
+
+    ``base`` has the columns of :func:`wardstat.operators.visits.readmission_base`.
+    Visits of unknown patients are left out.
+    """
     with_conditions = active_conditions(base, conditions, id_col="Encounter_Id",
-                                        payload=_BASE_COLUMNS)
+                                        payload=_BASE_COLUMNS + [c for c in keep if c not in _BASE_COLUMNS])
     vitals = vitals_by_encounter(observations)
     drugs = distinct_drugs_by_encounter(medications)
     people = key_rows(patients).select(
@@ -59,10 +62,27 @@ def ml_feature_matrix(patients: DataFrame, encounters: DataFrame, conditions: Da
         "Avg_Systolic_BP", "Discharge_BMI",
         F.coalesce("Unique_Medications_Prescribed", F.lit(0)).cast("long")
         .alias("Unique_Medications_Prescribed"),
-        "HEALTHCARE_EXPENSES", "HEALTHCARE_COVERAGE", "Target_Readmitted_30D",
+        "HEALTHCARE_EXPENSES", "HEALTHCARE_COVERAGE", "Target_Readmitted_30D", *keep,
     )
 
 
+def ml_feature_matrix(patients: DataFrame, encounters: DataFrame, conditions: DataFrame,
+                      observations: DataFrame, medications: DataFrame, keep=()) -> DataFrame:
+    """The 23-column feature matrix (see module docstring); ``keep`` as in :func:`visit_features`."""
+    return visit_features(readmission_base(encounters), patients, conditions, observations,
+                          medications, keep)
+
+
+def open_visit_features(patients: DataFrame, encounters: DataFrame, conditions: DataFrame,
+                        observations: DataFrame, medications: DataFrame, keep=()) -> DataFrame:
+    """Matrix rows for acute visits that have not ended yet.
+
+    Each feature has the value it would have if the visit ended now, except
+    ``Length_Of_Stay``, which is missing like the label.
+    """
+    return visit_features(open_visits(encounters), patients, conditions, observations, medications, keep)
+
+
 def labelled_visits(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """The matrix's rows with their label, county and age only.
 

@@ -212,7 +212,7 @@ def standard_scale(df: DataFrame, scaling: DataFrame, id_col: str = "Encounter_I
 
 # ---------------------------------------------------------------- categorical statistics
 
-def _unpivot_text(df: DataFrame, features: list[str], id_col: str | None = None) -> DataFrame:
+def unpivot_text(df: DataFrame, features: list[str], id_col: str | None = None) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
                                 for f in features]))
     keep = [id_col] if id_col else []
@@ -221,7 +221,7 @@ def _unpivot_text(df: DataFrame, features: list[str], id_col: str | None = None)
 
 def fit_modes(train: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
     """Most frequent non-NULL training value per feature; ties go to the smallest value."""
-    counts = (_unpivot_text(train, list(features)).where(F.col("value").isNotNull())
+    counts = (unpivot_text(train, list(features)).where(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c")))
     return counts.groupBy("feature").agg(
         F.min_by("value", F.struct((-F.col("_c")).alias("c"), F.col("value").alias("v")))
@@ -238,7 +238,7 @@ def impute_most_frequent(df: DataFrame, modes: DataFrame, id_col: str = "Encount
 
 def fit_categories(train_imputed: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
     """Distinct non-NULL training values per feature: ``feature, category``."""
-    return (_unpivot_text(train_imputed, list(features)).where(F.col("value").isNotNull())
+    return (unpivot_text(train_imputed, list(features)).where(F.col("value").isNotNull())
             .select("feature", F.col("value").alias("category")).distinct())
 
 
@@ -258,7 +258,7 @@ def _expand(rows: DataFrame, categories: DataFrame) -> DataFrame:
 def one_hot_encode(df: DataFrame, categories: DataFrame, id_col: str = "Encounter_Id",
                    features=CATEGORICAL_FEATURES) -> DataFrame:
     """Long-form indicators: ``id, feature, category, indicator`` (1 on an exact match)."""
-    long = _unpivot_text(df, list(features), id_col)
+    long = unpivot_text(df, list(features), id_col)
     pairs = _expand(long, categories)
     return pairs.select(id_col, "feature", "category",
                         F.when(F.col("value") == F.col("category"), 1).otherwise(0)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.functions.numbers import rate_pct
+from wardstat.functions.numbers import exact_decimal, rate_pct
 from wardstat.functions.text import ACUTE_CLASSES, is_acute
 from wardstat.functions.time import age_years, days_between, truncate_days
 from wardstat.operators.keying import key_rows
 from wardstat.operators.prepare import exact_medians
-from wardstat.operators.sequence import sequence_events
+from wardstat.operators.sequence import running_totals, sequence_events, timestamp_chunk
 from wardstat.operators.sql_common import KEYED_CTES, sql_days, sql_ratio_rounded
 
 HORIZON_DAYS = 30
@@ -44,16 +44,71 @@ def readmission_base(encounters: DataFrame, horizon_days: int = HORIZON_DAYS,
     for the patient's last visit.  Visits without ``STOP`` are dropped only
     after sequencing.
     """
-    seq = sequence_visits(encounters, classes)
+    return _labelled(sequence_visits(encounters, classes).where(F.col("STOP").isNotNull()), horizon_days)
+
+
+def _labelled(seq: DataFrame, horizon_days: int) -> DataFrame:
     gap = days_between("STOP", "Next_Admission_Date")
-    return (seq.where(F.col("STOP").isNotNull())
-            .select(F.col("Id").alias("Encounter_Id"), "PATIENT", "START", "STOP",
-                    "ENCOUNTERCLASS", "REASONCODE", "TOTAL_CLAIM_COST", "Prior_Visits",
-                    "Next_Admission_Date",
-                    days_between("START", "STOP").alias("Length_Of_Stay"),
-                    truncate_days(gap).alias("Days_To_Readmission"),
-                    F.when(gap <= F.lit(float(horizon_days)), 1).otherwise(0)
-                    .cast("int").alias("Target_Readmitted_30D")))
+    return seq.select(
+        F.col("Id").alias("Encounter_Id"), "PATIENT", "START", "STOP",
+        "ENCOUNTERCLASS", "REASONCODE", "TOTAL_CLAIM_COST", "Prior_Visits",
+        "Next_Admission_Date",
+        days_between("START", "STOP").alias("Length_Of_Stay"),
+        truncate_days(gap).alias("Days_To_Readmission"),
+        F.when(gap <= F.lit(float(horizon_days)), 1).otherwise(0)
+        .cast("int").alias("Target_Readmitted_30D"))
+
+
+def open_visits(encounters: DataFrame, classes=ACUTE_CLASSES) -> DataFrame:
+    """Acute visits without ``STOP``, with the columns of :func:`readmission_base`.
+
+    What only the discharge decides (stay length, gap and label) is NULL.
+    """
+    still_in = sequence_visits(encounters, classes).where(F.col("STOP").isNull())
+    return (_labelled(still_in, HORIZON_DAYS)
+            .withColumn("Target_Readmitted_30D", F.lit(None).cast("int")))
+
+
+def readmission_episodes(encounters: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Chains of acute visits in which each starts within ``horizon_days`` of the last discharge.
+
+    A visit that is not followed by a readmission ends its episode, so the
+    number of such visits before a visit numbers its episode.  That running
+    count spreads a patient with very many visits over many tasks (see
+    :mod:`wardstat.operators.sequence`), and an episode may span any number of
+    time chunks.  The end is the latest discharge, or NULL while the last visit
+    is still open; missing costs are skipped.
+    """
+    gap = days_between("STOP", "Next_Admission_Date")
+    ends = F.when(gap <= F.lit(float(horizon_days)), 0).otherwise(1).cast("long")
+    cost = F.nanvl("TOTAL_CLAIM_COST", F.lit(None).cast("double"))
+    visits = sequence_visits(encounters).select(
+        "Id", "PATIENT", "START", "STOP", exact_decimal(cost).alias("_cost"),
+        ends.alias("_ends"), ends.alias("_ended"))
+    numbered = running_totals(visits, "PATIENT", timestamp_chunk("START"),
+                              [F.col("START").asc(), F.col("Id").asc()], ["_ended"])
+    return (numbered.groupBy("PATIENT", (F.col("_ended") - F.col("_ends")).alias("_episode"))
+            .agg(F.min(F.struct("START", "Id")).alias("_first"),
+                 F.when(F.count("STOP") == F.count(F.lit(1)), F.max("STOP")).alias("Episode_End"),
+                 F.count(F.lit(1)).alias("Visit_Count"),
+                 F.sum("_cost").cast("double").alias("Total_Claim_Cost"))
+            .select(F.col("_first.Id").alias("First_Encounter_Id"), "PATIENT",
+                    F.col("_first.START").alias("Episode_Start"), "Episode_End", "Visit_Count",
+                    "Total_Claim_Cost"))
+
+
+def readmission_rate_by_payer(encounters: DataFrame) -> DataFrame:
+    """Observed 30-day readmission rate of discharged acute visits per payer of the visit.
+
+    The payer travels with the visit through the sequencing, so encounters are keyed once.
+    """
+    visits = sequence_visits(encounters).where(F.col("STOP").isNotNull())
+    readmitted = F.count_if(days_between("STOP", "Next_Admission_Date") <= F.lit(float(HORIZON_DAYS)))
+    return (visits.groupBy("PAYER")
+            .agg(F.count(F.lit(1)).alias("Total_Discharges"), readmitted.alias("Total_Readmissions"))
+            .withColumn("Readmission_Rate_Pct",
+                        rate_pct(F.col("Total_Readmissions"), F.col("Total_Discharges")))
+            .orderBy(F.col("Readmission_Rate_Pct").desc(), F.col("PAYER").asc_nulls_first()))
 
 
 def next_admission(encounters: DataFrame, classes=READMISSION_CLASSES) -> DataFrame:
@@ -250,3 +305,25 @@ SELECT ENCOUNTERCLASS, count(*) AS Total_Discharges, round(avg(los), 4) AS Mean_
        median(los) AS Median_Length_Of_Stay, max(los) AS Max_Length_Of_Stay
 FROM base GROUP BY ENCOUNTERCLASS ORDER BY ENCOUNTERCLASS
 """
+
+READMISSION_EPISODES_SQL = f"""
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)},
+marked AS (SELECT *, CASE WHEN {sql_days('STOP', 'Next_Admission_Date')} <= 30 THEN 0 ELSE 1 END AS ends
+           FROM sequenced),
+numbered AS (SELECT *, sum(ends) OVER (PARTITION BY PATIENT ORDER BY START, Id) - ends AS episode FROM marked)
+SELECT arg_min(Id, (START, Id)) AS First_Encounter_Id, PATIENT, min(START) AS Episode_Start,
+       CASE WHEN count(STOP) = count(*) THEN max(STOP) END AS Episode_End, count(*) AS Visit_Count,
+       CAST(sum(CASE WHEN NOT isnan(TOTAL_CLAIM_COST) THEN CAST(TOTAL_CLAIM_COST AS DECIMAL(28, 10)) END) AS DOUBLE)
+           AS Total_Claim_Cost
+FROM numbered GROUP BY PATIENT, episode
+"""
+
+READMISSION_RATE_BY_PAYER_SQL = f"""
+WITH {KEYED_CTES}, {SEQUENCED_CTE.format(classes=_ACUTE)},
+g AS (SELECT PAYER, count(*) AS Total_Discharges,
+             count(CASE WHEN {sql_days('STOP', 'Next_Admission_Date')} <= 30 THEN 1 END) AS Total_Readmissions
+      FROM sequenced WHERE STOP IS NOT NULL GROUP BY PAYER)
+SELECT PAYER, Total_Discharges, Total_Readmissions,
+       {sql_ratio_rounded('Total_Readmissions', 'Total_Discharges', 2, scale=100)} AS Readmission_Rate_Pct
+FROM g ORDER BY Readmission_Rate_Pct DESC, PAYER ASC NULLS FIRST
+"""

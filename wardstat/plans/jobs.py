@@ -9,30 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators import features, quality, reports, scoring
 from wardstat.plans import load, training
 from wardstat.schemas import CLINICAL_TABLES
 from wardstat.sources.extracts import read_csv_report, write_csv_report
-from wardstat.sources.warehouse import Warehouse, new_run_id
+from wardstat.sources.warehouse import Warehouse, new_run_id, take_place
 
 FEATURE_TABLE = "ml_feature_matrix"
 PREVIEW_TABLE = "feature_preview"
 BALANCE_TABLE = "target_distribution"
 REFERENCE_CHECK_TABLE = "prediction_reference_check"
-ROW_COUNT_TABLE = "prediction_row_count"
-
-
-def _tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    out = {}
-    for name in CLINICAL_TABLES:
-        df = warehouse.read(name)
-        if df is None:
-            raise FileNotFoundError(f"warehouse table {name} has not been loaded")
-        out[name] = df
-    return out
 
 
 def build_feature_matrix(spark: SparkSession, warehouse: Warehouse,
@@ -41,7 +29,7 @@ def build_feature_matrix(spark: SparkSession, warehouse: Warehouse,
 
     Returns the stored matrix.  The stored table is replaced on each run.
     """
-    t = tables or _tables(warehouse)
+    t = tables or warehouse.read_together(CLINICAL_TABLES)
     matrix = features.conform_matrix(features.ml_feature_matrix(
         t["patients"], t["encounters"], t["conditions"], t["observations"], t["medications"]))
     run = new_run_id()
@@ -58,27 +46,34 @@ def batch_score_predictions(spark: SparkSession, warehouse: Warehouse,
     replace ``readmission_predictions``; returns the stored rows.
 
     The predictions are checked against encounters and patients, and the
-    orphan counts are stored in ``prediction_reference_check``; the number of
-    stored rows goes to ``prediction_row_count``.
+    orphan counts are stored in ``prediction_reference_check``.
     """
-    path = training.latest_model_path(warehouse, training.BOOSTED)
-    if path is None:
-        raise FileNotFoundError("no saved boosted-trees model; run the training job first")
+    model = training.load_model(warehouse)
     matrix = matrix if matrix is not None else warehouse.read(FEATURE_TABLE)
-    encounters = warehouse.read("encounters")
-    scored = scoring.score_encounters(matrix, PipelineModel.load(path))
+    loaded = warehouse.read_together(["encounters", "patients"])
+    encounters = loaded["encounters"]
+    scored = scoring.score_encounters(matrix, model)
     enriched = scoring.enrich_predictions(scored, encounters, model_version)
     stored = scoring.store_predictions(warehouse, enriched)
     check = quality.foreign_key_violations(
         {"readmission_predictions": stored, "encounters": encounters,
-         "patients": warehouse.read("patients")},
+         "patients": loaded["patients"]},
         [("readmission_predictions", "ENCOUNTER_ID", "encounters", "Id"),
          ("readmission_predictions", "PATIENT_ID", "patients", "Id")])
     warehouse.write(REFERENCE_CHECK_TABLE, check.coalesce(1))
-    warehouse.write(ROW_COUNT_TABLE, quality.table_row_counts({scoring.PREDICTIONS_TABLE: stored}))
     return stored
 
 
+def score_current_admissions(warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
+    """Readmission risk of the patients still in hospital, by the newest saved boosted-trees model.
+
+    One row per acute visit without a discharge, for staff to act on before there is one.
+    """
+    open_visits = features.open_visit_features(*[tables[t] for t in CLINICAL_TABLES], keep=("START",))
+    return scoring.score_encounters(open_visits.withColumnRenamed("START", "Admission_Date"), training.load_model(warehouse),
+                                    keep=("Admission_Date", "Prior_Visits", "Active_Conditions"))
+
+
 REPORTS = ("high_risk_roster", "monthly_risk_trend", "risk_by_encounter_class")
 
 
@@ -86,21 +81,22 @@ def publish_risk_reports(spark: SparkSession, predictions: DataFrame, encounters
                          patients: DataFrame, out_dir: str) -> DataFrame:
     """Write the roster (no limit), monthly trend and class summary as CSV.
 
-    Each run writes under a new ``run=`` folder, so earlier exports are kept
-    and the newest folder holds the current reports.  Returns ``report,
-    row_count`` counted from the files read back.
+    ``<out_dir>/current/<report>`` always holds the newest full set.  A run
+    writes all its reports elsewhere first; only then does its folder take
+    the place of the earlier one, which moves to ``<out_dir>/earlier``.  A run
+    that stops before leaves the earlier reports where they are.  Returns
+    ``report, row_count`` counted from the files in place.
     """
     built = {
         "high_risk_roster": reports.high_risk_roster(predictions, encounters, patients),
         "monthly_risk_trend": reports.monthly_risk_trend(predictions),
         "risk_by_encounter_class": reports.risk_by_encounter_class(predictions, encounters),
     }
-    run = new_run_id()
-    rows = []
+    out_dir, run = out_dir.rstrip("/"), new_run_id()
     for name in REPORTS:
-        df = built[name]
-        path = write_csv_report(df, f"{out_dir.rstrip('/')}/{name}/run={run}")
-        rows.append((name, read_csv_report(spark, path, df.schema).count()))
+        write_csv_report(built[name], f"{out_dir}/new/run={run}/{name}")
+    take_place(spark, f"{out_dir}/new/run={run}", f"{out_dir}/current", f"{out_dir}/earlier/until={run}")
+    rows = [(name, read_csv_report(spark, f"{out_dir}/current/{name}", built[name].schema).count()) for name in REPORTS]
     return spark.createDataFrame(rows, "report string, row_count long")
 
 

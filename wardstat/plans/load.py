@@ -9,10 +9,11 @@ Steps, in order:
 4. quarantine encounters whose patient is not loaded, then child rows whose
    non-NULL PATIENT or ENCOUNTER matches no loaded parent (children of
    quarantined visits go with them); NULL references load;
-5. write new versions of all tables, parents before children, with an
-   empty ``readmission_predictions``, plus the quarantined rows with their
-   reason;
-6. audit the row counts of the six written tables.
+5. stage all tables, parents before children, with an empty
+   ``readmission_predictions``, plus the quarantined rows with their reason;
+6. publish them together, so that a stopped load leaves readers on the
+   complete previous one;
+7. audit the row counts of the six tables.
 
 Each child extract is read once: every row is tagged with a rejection
 reason by left joins against the loaded parents' key sets (one row per
@@ -34,6 +35,7 @@ from wardstat.sources.cleaning import (DEFAULT_RENAMES, conform_schema, normaliz
 from wardstat.sources.warehouse import Warehouse, new_run_id
 
 QUARANTINE_TABLE = "quarantine"
+LOADED_TABLES = LOAD_ORDER + [PREDICTIONS_TABLE]
 
 
 def clean_extract(df: DataFrame, table: str, renames=None) -> DataFrame:
@@ -79,10 +81,10 @@ def _tag_references(df: DataFrame, checks: list[tuple[str, DataFrame]]) -> DataF
     return tagged.select(*df.columns, reason.alias("_reason"))
 
 
-def _write_checked(warehouse: Warehouse, table: str, df: DataFrame,
+def _stage_checked(warehouse: Warehouse, table: str, df: DataFrame,
                    checks: list[tuple[str, DataFrame]], run: str,
-                   rejected: DataFrame | None = None) -> str:
-    """Write rows with loaded parents as ``table``; quarantine the rest with the reason.
+                   rejected: DataFrame | None = None) -> dict[str, str]:
+    """Stage rows with loaded parents as ``table``; quarantine the rest with the reason.
 
     The tagged rows are persisted (memory and disk) so that both outputs
     come from one read of the extract.  ``rejected`` holds rows quarantined
@@ -90,16 +92,16 @@ def _write_checked(warehouse: Warehouse, table: str, df: DataFrame,
     """
     tagged = _tag_references(df, checks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        path = warehouse.write(table, tagged.where(F.col("_reason").isNull()).drop("_reason"), run)
+        path = warehouse.stage(table, tagged.where(F.col("_reason").isNull()).drop("_reason"), run)
         bad = tagged.where(F.col("_reason").isNotNull())
         quarantined = bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
                                  F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
         if rejected is not None:
             quarantined = rejected.unionByName(quarantined)
-        warehouse.write(f"{QUARANTINE_TABLE}/{table}", quarantined, run)
+        name = f"{QUARANTINE_TABLE}/{table}"
+        return {table: path, name: warehouse.stage(name, quarantined, run)}
     finally:
         tagged.unpersist()
-    return path
 
 
 def load_clinical_warehouse(spark: SparkSession, extracts: dict[str, DataFrame],
@@ -113,21 +115,21 @@ def load_clinical_warehouse(spark: SparkSession, extracts: dict[str, DataFrame],
     clean = {t: clean_extract(extracts[t], t, renames) for t in LOAD_ORDER}
 
     patients, conflicts = _split_keyed(clean["patients"], "patients")
-    patients_path = _write_checked(warehouse, "patients", patients, [], run, conflicts)
-    loaded_patients = spark.read.parquet(patients_path).select("Id")
+    staged = _stage_checked(warehouse, "patients", patients, [], run, conflicts)
+    loaded_patients = spark.read.parquet(staged["patients"]).select("Id")
 
     encounters, conflicts = _split_keyed(clean["encounters"], "encounters")
-    encounters_path = _write_checked(warehouse, "encounters", encounters,
-                                     [("PATIENT", loaded_patients)], run, conflicts)
-    loaded_encounters = spark.read.parquet(encounters_path).select("Id")
+    staged |= _stage_checked(warehouse, "encounters", encounters,
+                             [("PATIENT", loaded_patients)], run, conflicts)
+    loaded_encounters = spark.read.parquet(staged["encounters"]).select("Id")
 
     for child in ("conditions", "observations", "medications"):
-        _write_checked(warehouse, child, clean[child],
-                       [("PATIENT", loaded_patients), ("ENCOUNTER", loaded_encounters)], run)
+        staged |= _stage_checked(warehouse, child, clean[child],
+                                 [("PATIENT", loaded_patients), ("ENCOUNTER", loaded_encounters)], run)
 
-    warehouse.write(PREDICTIONS_TABLE, empty_predictions(spark), run)
-    written = {t: warehouse.read(t) for t in LOAD_ORDER + [PREDICTIONS_TABLE]}
-    return table_row_counts(written)
+    staged[PREDICTIONS_TABLE] = warehouse.stage(PREDICTIONS_TABLE, empty_predictions(spark), run)
+    warehouse.publish(staged)
+    return table_row_counts({t: spark.read.parquet(staged[t]) for t in LOADED_TABLES})
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +76,11 @@ def latest_model_path(warehouse: Warehouse, name: str = BOOSTED) -> str | None:
         return None
     row = reg.where(F.col("model") == name).orderBy(F.col("run").desc()).first()
     return row["path"] if row else None
+
+
+def load_model(warehouse: Warehouse, name: str = BOOSTED) -> PipelineModel:
+    """The newest saved model with its preprocessing."""
+    path = latest_model_path(warehouse, name)
+    if path is None:
+        raise FileNotFoundError(f"no saved {name} model; run the training job first")
+    return PipelineModel.load(path)

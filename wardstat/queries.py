@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.operators import (conditions, features, medications, observations, population,
-                                prepare, quality, visits)
+from wardstat.operators import (conditions, features, medications, observations, periods,
+                                population, prepare, quality, visits)
 from wardstat.operators import scoring as scoring_ops
-from wardstat.plans import jobs, load, training
+from wardstat.plans import evaluation, jobs, load, training, views
 from wardstat.schemas import CLINICAL_TABLES
 from wardstat.sources import cleaning
 from wardstat.sources.warehouse import Warehouse, modified
@@ -98,6 +97,14 @@ def high_utilizers(spark, data_dir):
     return visits.high_utilizers(p, e)
 
 
+def readmission_episodes(spark, data_dir):
+    return visits.readmission_episodes(_t(spark, data_dir, "encounters"))
+
+
+def readmission_rate_by_payer(spark, data_dir):
+    return visits.readmission_rate_by_payer(_t(spark, data_dir, "encounters"))
+
+
 # ---- comorbidities
 
 def active_comorbidities(spark, data_dir):
@@ -191,6 +198,22 @@ def feature_matrix_profile(spark, data_dir):
     return features.feature_matrix_profile(matrix(spark, data_dir, materialize=True))
 
 
+def _dated_matrix(spark, data_dir) -> DataFrame:
+    """The feature matrix with each visit's discharge time ``STOP``."""
+    return features.ml_feature_matrix(*_all(spark, data_dir).values(), keep=("STOP",))
+
+
+def feature_drift_report(spark, data_dir):
+    """Drift of each feature between the latest fifth of discharges and the earlier ones."""
+    checkpoint_dir(spark)
+    return periods.feature_drift_report(_dated_matrix(spark, data_dir).checkpoint())
+
+
+def register_feature_views(spark, data_dir):
+    """The five feature tables as views that SQL can query by name."""
+    return views.register_feature_views(warehouse(spark, data_dir), _all(spark, data_dir))
+
+
 def approx_feature_medians(spark, data_dir):
     return features.approx_feature_medians(matrix(spark, data_dir))
 
@@ -274,8 +297,7 @@ def score_encounters(spark, data_dir):
     """Every matrix row scored by the newest saved boosted-trees model."""
     prepare_session(spark)
     wh = _trained_warehouse(spark, data_dir)
-    return scoring_ops.score_encounters(matrix(spark, data_dir),
-                                        PipelineModel.load(training.latest_model_path(wh)))
+    return scoring_ops.score_encounters(matrix(spark, data_dir), training.load_model(wh))
 
 
 def batch_score_predictions(spark, data_dir):
@@ -285,6 +307,22 @@ def batch_score_predictions(spark, data_dir):
     return jobs.batch_score_predictions(spark, wh, matrix=matrix(spark, data_dir))
 
 
+def score_current_admissions(spark, data_dir):
+    """Readmission risk of every acute visit that has not ended, by the newest saved model."""
+    return jobs.score_current_admissions(_trained_warehouse(spark, data_dir), _all(spark, data_dir))
+
+
+def risk_score_drivers(spark, data_dir):
+    """Every visit's risk score with and without each of its features."""
+    wh = _trained_warehouse(spark, data_dir)
+    return scoring_ops.risk_score_drivers(matrix(spark, data_dir), training.load_model(wh))
+
+
+def temporal_backtest(spark, data_dir):
+    """Scores of the latest fifth of discharges by a model trained on earlier ones."""
+    return evaluation.temporal_backtest(warehouse(spark, data_dir), _dated_matrix(spark, data_dir))
+
+
 def readmission_end_to_end(spark, data_dir):
     """The whole flow over the extracts in ``data_dir``, resuming an unfinished run."""
     prepare_session(spark)
