@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wardstat.llm.shared import connected_components, perhaps_in, stored
+from wardstat.llm.shared import connected_components, id_filter, perhaps_in, stored
 from wardstat.llm.texthash import mix, shingle_sets
 
 #: A shingle is frequent from this many documents on, or from the count that
@@ -45,9 +45,18 @@ SALTS = 64
 #: Members up to which a list is joined with itself; longer ones are compared in blocks
 #: of about this many documents and at most about this many shingles.
 SHORT_LIST, BLOCK, BLOCK_SHINGLES = 64, 512, 2_000_000
+#: Rows whose shingles a task holds at a time.
+ROWS = 1000
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def _slices(batches):
+    """The batches cut into ``ROWS`` rows, so that what a task holds does not depend on Spark's batch size."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _count_frequent(docs: DataFrame, width: int, frequent_from: int) -> tuple[np.ndarray, np.uint64]:
     """Sorted hashes of the frequent shingles, counted over all documents.
 
@@ -61,7 +70,7 @@ def _count_frequent(docs: DataFrame, width: int, frequent_from: int) -> tuple[np
     parts, shift = 1 << bits, np.uint64(32 - bits)
 
     def deal(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [s for _, s in shingle_sets(batch.column(0), width)]
             every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
             cuts = np.searchsorted(every, np.arange(parts, dtype=np.uint64) << np.uint64(64 - bits))
@@ -186,12 +195,15 @@ def _link_long_lists(docs: DataFrame, members: DataFrame, width: int, percent: i
         .withColumn("other", F.explode(F.expr("sequence(if(outside, 0, inner), inner + outer - 1)"))) \
         .select("head", "doc_id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
 
+    place, known = id_filter(members.select("doc_id"))
+
     def pack(batches):
-        for batch in batches:
+        for batch in _slices(batches):
+            batch = batch.filter(known(batch.column("place")))
             sets = [s.tobytes() for _, s in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    sets = docs.where(perhaps_in(members.select("doc_id"), F.col("doc_id"))).mapInArrow(pack, "doc_id long, shingles binary")
+    sets = docs.withColumn("place", place(F.col("doc_id"))).mapInArrow(pack, "doc_id long, shingles binary")
     return cells.join(sets, "doc_id").groupBy("head", "x", "y").applyInArrow(_link_block(percent), "a long, b long")
 
 
@@ -209,7 +221,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
     frequent = docs.sparkSession.sparkContext.broadcast(_count_frequent(docs, width, frequent_from))
 
     def describe(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [s for _, s in shingle_sets(batch.column("text"), width)]
             prints = [int(mix(s + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             maps = [_bitmap(s) for s in sets]
@@ -218,8 +230,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
 
     def sign(batches):
         table, shift = frequent.value
-        for batch in batches:
-            rows = []
+        for batch in _slices(batches):
+            batch, rows = batch.filter(known(batch.column("place"))), []
             for doc_id, (_, found) in zip(batch.column("doc_id").to_numpy(), shingle_sets(batch.column("text"), width)):
                 at = np.minimum(np.searchsorted(table, found >> shift), max(len(table) - 1, 0))
                 common = table[at] == found >> shift if len(table) else np.zeros(len(found), bool)
@@ -246,7 +258,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, frequent_fro
     # Lists of the documents with a signature.  Those of rare shingles are short;
     # the others are dealt into parts, each with a head of its own.  The filter
     # leaves out nearly all copies; the few others are replaced by their first below.
-    firsts = docs.where(perhaps_in(equal.select("b"), F.col("doc_id")))
+    place, known = id_filter(equal.select("b"))
+    firsts = docs.withColumn("place", place(F.col("doc_id")))
     part = Window.partitionBy("sign", "salt")
     lists = stored(firsts.mapInArrow(sign, "sign long, salt int, rare long, doc_id long")
                    .withColumn("head", F.min(F.struct("rare", "doc_id")).over(part)).withColumn("members", F.count("*").over(part))

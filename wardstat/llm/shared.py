@@ -63,24 +63,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def perhaps_in(ids: DataFrame, column: Column) -> Column:
-    """Whether ``column`` (long) may be among the values of ``ids``' only column.
+def id_filter(ids: DataFrame) -> tuple[Callable[[Column], Column], Callable[[pa.Array], pa.Array]]:
+    """A test whether ids may be among the values of ``ids``' only column (long).
 
     Never false for one that is, and rarely true for others as long as there are
-    fewer ids than bits.  Filters wide rows before a join, so that those without a
-    partner are not shuffled; the filter's size is fixed.
+    fewer ids than bits; its size is fixed.  The first function gives the place of an
+    id as a column; the second, called inside tasks, tells for places whether their ids
+    may be among them.
     """
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    spots = ids.select(place(F.col(ids.columns[0]).cast("long")).alias("p"))
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS))
+    spots = ids.select(place(F.col(ids.columns[0])).alias("p"))
     maps = spots.groupBy(F.floor(F.col("p") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("p") % 32768).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, own in zip(maps.column("part").to_pylist(), maps.column("bits").to_pylist()):
         bits[part * 4096:(part + 1) * 4096] = np.frombuffer(own, np.uint8)
     shared = ids.sparkSession.sparkContext.broadcast(bits)
 
-    @F.arrow_udf("boolean")
     def test(places: pa.Array) -> pa.Array:
         at = places.to_numpy()
         return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
 
-    return test(place(column.cast("long")))
+    return place, test
+
+
+def perhaps_in(ids: DataFrame, column: Column) -> Column:
+    """Whether ``column`` may be among the values of ``ids``' only column (see :func:`id_filter`).
+
+    Filters wide rows before a join, so that those without a partner are not shuffled.
+    Ahead of a ``mapInArrow`` use the filter inside it instead: Spark runs a Python
+    worker for each of the two, which doubles their memory.
+    """
+    place, known = id_filter(ids)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        return known(places)
+
+    return test(place(column))
