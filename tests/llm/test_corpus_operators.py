@@ -1,5 +1,6 @@
 """The corpus operators against brute force, round trips and held-out accuracy, on small made-up rows."""
 
+import gzip
 import os
 import random
 import re
@@ -289,10 +290,27 @@ def test_audit_finds_exactly_the_damaged_records(spark, tmp_path):
     index = warc.write_archive(pages, f"file://{folder}")
     rows = {r["page_id"]: r for r in index.collect()}
     replica.mkdir()
-    data = {p.name: bytearray(p.read_bytes()) for p in folder.iterdir() if p.suffix == ".warc"}
+    data = {p.name: bytearray(p.read_bytes()) for p in folder.iterdir() if p.suffix == ".gz"}
     for page in (0, 3, 250):
         data[rows[page]["file"]][rows[page]["offset"] + 20] ^= 1
     for name, content in data.items():
         (replica / name).write_bytes(content)
     assert sorted(r["page_id"] for r in warc.damaged_records(index, f"file://{folder}", f"file://{replica}").collect()) == [0, 3, 250]
     assert warc.damaged_records(index, f"file://{folder}", f"file://{folder}").count() == 0
+    row = rows[250]
+    page = gzip.decompress((folder / row["file"]).read_bytes()[row["offset"]:row["offset"] + row["length"]])
+    assert page.startswith(b"WARC/1.0") and pages.where("page_id = 250").first()["html"].encode() in page
+
+
+def test_audit_finds_added_data_and_missing_files(spark, tmp_path):
+    folder, replica = tmp_path / "archive", tmp_path / "replica"
+    pages = spark.createDataFrame([(i, None, f"page {i}" if i else None, "x") for i in range(40)], "page_id long, url string, html string, file string")
+    index = warc.write_archive(pages.repartition(3), f"file://{folder}")
+    replica.mkdir()
+    longer, missing, _ = names = sorted({r["file"] for r in index.collect()})
+    for name in names[:1] + names[2:]:
+        (replica / name).write_bytes((folder / name).read_bytes() + (b"more" if name == longer else b""))
+    got = {(r["file"], r["page_id"]) for r in warc.damaged_records(index, f"file://{folder}", f"file://{replica}").collect()}
+    assert got == {(longer, None)} | {(missing, r["page_id"]) for r in index.collect() if r["file"] == missing and r["page_id"] is not None}
+    nothing = warc.write_archive(pages.limit(0), f"file://{folder}")
+    assert nothing.count() == warc.damaged_records(nothing, f"file://{folder}", f"file://{replica}").count() == 0
