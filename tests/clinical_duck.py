@@ -1,6 +1,6 @@
 import duckdb
 
-TABLES = ["patients", "encounters", "conditions", "observations", "medications"]
+TABLES = ["patients", "encounters", "conditions", "observations", "medications", "facilities"]
 
 
 def duck_for(folder: str):

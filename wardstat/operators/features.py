@@ -83,15 +83,15 @@ def open_visit_features(patients: DataFrame, encounters: DataFrame, conditions:
     return visit_features(open_visits(encounters), patients, conditions, observations, medications, keep)
 
 
-def labelled_visits(patients: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The matrix's rows with their label, county and age only.
+def labelled_visits(patients: DataFrame, encounters: DataFrame, attributes=()) -> DataFrame:
+    """The matrix's rows with their label, county and age only, and further ``attributes`` of the patient.
 
     Reads no conditions, observations or medications.
     """
-    people = key_rows(patients).select(F.col("Id").alias("Patient_Id"), "BIRTHDATE", "COUNTY")
+    people = key_rows(patients).select(F.col("Id").alias("Patient_Id"), "BIRTHDATE", "COUNTY", *attributes)
     return (readmission_base(encounters).select("Encounter_Id", "PATIENT", "START", LABEL)
             .join(people, F.col("PATIENT") == F.col("Patient_Id"))
-            .select("Encounter_Id", "Patient_Id", "COUNTY", age_years("BIRTHDATE", "START").alias("Age"), LABEL))
+            .select("Encounter_Id", "Patient_Id", "COUNTY", age_years("BIRTHDATE", "START").alias("Age"), LABEL, *attributes))
 
 
 def conform_matrix(df: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.operators.keying import key_rows
+from wardstat.operators.sql_common import KEYED_CTES
 from wardstat.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
 
@@ -48,6 +50,21 @@ def foreign_key_violations(tables: dict[str, DataFrame], references=FOREIGN_KEYS
     return reduce(DataFrame.unionByName, parts)
 
 
+def orphan_predictions(predictions: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Predictions whose visit or patient is not among the keyed encounters and patients.
+
+    One row per orphan with a 0/1 flag for each missing parent; a NULL patient is allowed.
+    """
+    visits = key_rows(encounters).select(F.col("Id").alias("_visit"))
+    people = key_rows(patients).select(F.col("Id").alias("_person"))
+    joined = (predictions.join(visits, F.col("ENCOUNTER_ID") == F.col("_visit"), "left")
+              .join(people, F.col("PATIENT_ID") == F.col("_person"), "left"))
+    no_visit = F.col("_visit").isNull()
+    no_person = F.col("_person").isNull() & F.col("PATIENT_ID").isNotNull()
+    return joined.where(no_visit | no_person).select(
+        "ENCOUNTER_ID", "PATIENT_ID", no_visit.cast("int").alias("Encounter_Missing"), no_person.cast("int").alias("Patient_Missing"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table, repeats and NULLs included: ``table_name, row_count``."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -73,3 +90,12 @@ GROUP BY {fk}""" for c, fk, p, pk in FOREIGN_KEYS)
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ("patients", "encounters", "conditions", "observations", "medications"))
+
+# Over ``predictions`` with ENCOUNTER_ID and PATIENT_ID.
+ORPHAN_PREDICTIONS_SQL = f"""
+WITH {KEYED_CTES},
+flagged AS (SELECT ENCOUNTER_ID, PATIENT_ID, CAST(ENCOUNTER_ID NOT IN (SELECT Id FROM keyed_encounters) AS INTEGER) AS Encounter_Missing,
+                   CAST(PATIENT_ID IS NOT NULL AND PATIENT_ID NOT IN (SELECT Id FROM keyed_patients) AS INTEGER) AS Patient_Missing
+            FROM predictions)
+SELECT * FROM flagged WHERE Encounter_Missing + Patient_Missing > 0
+"""

@@ -21,6 +21,7 @@ FEATURE_TABLE = "ml_feature_matrix"
 PREVIEW_TABLE = "feature_preview"
 BALANCE_TABLE = "target_distribution"
 REFERENCE_CHECK_TABLE = "prediction_reference_check"
+ORPHAN_TABLE = "orphan_predictions"
 
 
 def build_feature_matrix(spark: SparkSession, warehouse: Warehouse,
@@ -74,6 +75,18 @@ def score_current_admissions(warehouse: Warehouse, tables: dict[str, DataFrame])
                                     keep=("Admission_Date", "Prior_Visits", "Active_Conditions"))
 
 
+def check_predictions(warehouse: Warehouse, predictions: DataFrame, encounters: DataFrame,
+                      patients: DataFrame) -> DataFrame:
+    """Store the predictions without a known visit or patient and the number checked; returns the orphans.
+
+    Both tables are written also when there are no orphans.
+    """
+    orphans = quality.orphan_predictions(predictions, encounters, patients)
+    stored = warehouse.spark.read.schema(orphans.schema).parquet(warehouse.write(ORPHAN_TABLE, orphans))
+    warehouse.write(f"{ORPHAN_TABLE}_checked", quality.table_row_counts({"predictions": predictions}))
+    return stored
+
+
 REPORTS = ("high_risk_roster", "monthly_risk_trend", "risk_by_encounter_class")
 
 

@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.operators import (conditions, features, medications, observations, periods,
+from wardstat.operators import (conditions, features, medications, observations, outcomes, periods,
                                 population, prepare, quality, visits)
 from wardstat.operators import scoring as scoring_ops
 from wardstat.plans import evaluation, jobs, load, training, views
@@ -105,6 +105,14 @@ def readmission_rate_by_payer(spark, data_dir):
     return visits.readmission_rate_by_payer(_t(spark, data_dir, "encounters"))
 
 
+def discharge_follow_up(spark, data_dir):
+    return outcomes.discharge_follow_up(_t(spark, data_dir, "encounters"))
+
+
+def time_to_readmission(spark, data_dir):
+    return outcomes.time_to_readmission(*_t(spark, data_dir, "patients", "encounters"))
+
+
 # ---- comorbidities
 
 def active_comorbidities(spark, data_dir):
@@ -323,6 +331,11 @@ def temporal_backtest(spark, data_dir):
     return evaluation.temporal_backtest(warehouse(spark, data_dir), _dated_matrix(spark, data_dir))
 
 
+def cross_validate_by_patient(spark, data_dir):
+    """Scores of all visits, each by a model that never saw its patient."""
+    return evaluation.cross_validate_by_patient(warehouse(spark, data_dir), matrix(spark, data_dir))
+
+
 def readmission_end_to_end(spark, data_dir):
     """The whole flow over the extracts in ``data_dir``, resuming an unfinished run."""
     prepare_session(spark)
