@@ -143,6 +143,15 @@ def test_documents_of_repeated_passages_alone_leave_nothing(spark):
     assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate([*texts, spaced]))
 
 
+def test_columns_named_like_an_operators_own_are_kept(spark):
+    names = ["selected", "log_weight", "out", "left", "_out", "_left", "others"]
+    docs = table(spark, ["one two three\nfour five six\nseven"] * 2).select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    got = line_dedup.dedup_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r)[2:] for r in got] == [(*names, 0), (*names, 3)]
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs.withColumn("lines_removed", F.lit("own")), "").collect()
+    assert [tuple(r)[2:] for r in kept] == [(*names, "own")]
+
+
 def test_short_repeated_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(12)
     texts = ["\n".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 12))) for _ in range(80)]
@@ -170,6 +179,22 @@ def test_licences(spark):
     assert all(got[5 + i] == [] for i in range(len(ODD)))
 
 
+def test_sentences_with_several_denied_and_tagged_licences(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that: "
+           "1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce the above copyright notice. "
+           "3. All advertising materials mentioning features or use of this software must display the following acknowledgement. "
+           "4. Neither the name of X nor Y may be used to endorse or promote products.")
+    cases = {"Dual licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache-2.0"}, bsd: {"BSD-4-Clause"},
+             bsd.replace("3. All advertising materials mentioning features or use of this software must display the following acknowledgement. ", ""): {"BSD-3-Clause"},
+             "# SPDX-License-Identifier: MPL-2.0\n# Some words follow": {"MPL-2.0"},
+             "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR MIT) AND EPL-2.0": {"GPL-2.0-or-later", "MIT", "EPL-2.0"},
+             "This is not released under the MIT License.": set(), "It is not licensed under the GPL but under the Apache License, version 2.": {"Apache-2.0"},
+             "Mozilla Public License Version 2.0": {"MPL-2.0"}, "Distributed under the terms of our own license.": {"Unrecognised"}}
+    got = license_scan.scan_licences(table(spark, list(cases))).select("text", "licences").collect()
+    assert {r["text"]: set(r["licences"]) for r in got} == cases
+    assert license_scan.scan_licences(table(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_licence_versions_after_semicolons_and_colons(spark):
     notice = ("This is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as\n"
               " * published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.")

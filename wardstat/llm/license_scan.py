@@ -1,7 +1,8 @@
 """Licences named or granted in texts, recognised by their sentences.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences, which gives each text a sequence of sentence identifiers.  Ordered
+Every sentence of a text is normalised and searched for known licence sentences,
+the more specific ones first, which gives each text a sequence of sentence
+identifiers; one sentence may name several licences.  Ordered
 rules then turn stretches of that sequence into licences; a rule takes the
 identifiers it matched, so the full text of a licence is not reported again as
 the shorter licence it contains.
@@ -18,19 +19,11 @@ from wardstat.llm.shared import bind
 #: Words of which every known sentence has at least one; other texts are not split.
 #: They are looked for before normalisation, so any signs or line breaks may part them.
 KEYWORDS = ("licen[cs]|copyright|permission|redistribut|warrant|rights reserved|public domain|creative commons|attribution|cc0|cc by|spdx|liab|endorse"
-            "|released under|distributed under").replace(" ", r"[^\p{L}\p{N}]+")
+            "|released under|distributed under|advertising").replace(" ", r"[^\p{L}\p{N}]+")
 
 #: Known sentences: identifier and the pattern that finds it in a normalised
 #: sentence (lower case, words and digits separated by single spaces).
 SENTENCES = [
-    ("spdx-mit", r"spdx license identifier mit\b"),
-    ("spdx-apache-2.0", r"spdx license identifier apache 2 0\b"),
-    ("spdx-gpl-2.0-or-later", r"spdx license identifier gpl 2 0( or later|\+)"),
-    ("spdx-gpl-2.0", r"spdx license identifier gpl 2 0\b"),
-    ("spdx-gpl-3.0-or-later", r"spdx license identifier gpl 3 0( or later|\+)"),
-    ("spdx-gpl-3.0", r"spdx license identifier gpl 3 0\b"),
-    ("spdx-bsd-3", r"spdx license identifier bsd 3 clause\b"),
-    ("spdx-bsd-2", r"spdx license identifier bsd 2 clause\b"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included in all copies"),
     ("mit-warranty", r"the software is provided as is without warranty of any kind"),
@@ -40,6 +33,7 @@ SENTENCES = [
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-advertising", r"all advertising materials mentioning features or use of this software must display"),
     ("bsd-endorse", r"neither the name of .* may be used to endorse or promote products"),
     ("bsd-warranty", r"this software is provided by .* as is and any express or implied warranties"),
     ("agpl-3-ref", r"gnu affero general public license( as published by the free software foundation)?( either)?,? version 3"),
@@ -50,7 +44,7 @@ SENTENCES = [
     ("gpl-2-ref", r"gnu general public license( as published by the free software foundation)?,? version 2\b"),
     ("gpl-3-ref", r"gnu general public license( as published by the free software foundation)?,? version 3\b"),
     ("gpl-ref", r"gnu general public license"),
-    ("apache-2-ref", r"licensed under the apache license,? version 2"),
+    ("apache-2-ref", r"\bapache license,? version 2( 0)?"),
     ("apache-ref", r"\bapache license"),
     ("mpl-2-ref", r"mozilla public license,? (version|v) ?2"),
     ("mit-ref", r"\bmit license"),
@@ -67,8 +61,15 @@ SENTENCES = [
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
     ("public-domain", r"(released|placed|dedicated) (in|into|to) the public domain"),
     ("all-rights", r"all rights reserved"),
-    ("other-licence", r"\b(licensed|released|distributed) under\b|\bunder the terms of .* licen[cs]e"),
 ]
+#: Found only in sentences without any of the above.
+OTHER = "other-licence", r"\b(licensed|released|distributed) under\b|\bunder the terms of .* licen[cs]e"
+#: What a sentence says is not granted, up to a "but".
+DENIED = r"\b(not|never|no longer)( \w+){0,2} (licensed|released|distributed|available|provided) under\b.*?( but\b|$)"
+#: An SPDX tag with its expression of identifiers, exceptions, and one identifier.
+SPDX = r"(?i)spdx-license-identifier:\s*(\(*[\w.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[\w.+-]+\)*)*)"
+SPDX_OTHER = r"(?i)\s+WITH\s+\(*[\w.+-]+|\s+(AND|OR)\s+"
+SPDX_ID = r"\w[\w+-]*(?:\.[\w+-]+)*"
 
 #: Rules in order: licence and the identifiers that must follow one another.
 RULES = [
@@ -77,6 +78,9 @@ RULES = [
     ("MIT", ["mit-grant"]),
     ("ISC", ["isc-grant", "isc-warranty"]),
     ("ISC", ["isc-grant"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse", "bsd-warranty"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-warranty"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
@@ -91,14 +95,6 @@ RULES = [
     ("GPL-3.0", ["gpl-3-ref"]),
     ("GPL", ["gpl-ref"]),
     ("MPL-2.0", ["mpl-2-ref"]),
-    ("MIT", ["spdx-mit"]),
-    ("Apache-2.0", ["spdx-apache-2.0"]),
-    ("GPL-2.0-or-later", ["spdx-gpl-2.0-or-later"]),
-    ("GPL-2.0", ["spdx-gpl-2.0"]),
-    ("GPL-3.0-or-later", ["spdx-gpl-3.0-or-later"]),
-    ("GPL-3.0", ["spdx-gpl-3.0"]),
-    ("BSD-3-Clause", ["spdx-bsd-3"]),
-    ("BSD-2-Clause", ["spdx-bsd-2"]),
     ("MIT", ["mit-ref"]),
     ("BSD-3-Clause", ["bsd-3-ref"]),
     ("BSD-2-Clause", ["bsd-2-ref"]),
@@ -121,6 +117,8 @@ RULES = [
 def licence_sentences(text: Column) -> Column:
     """The text's licence sentences in order: array of (sentence number from 0, identifier, sentence).
 
+    A sentence that names several licences is there once for each.
+
     Sentences end at a full stop, exclamation or question mark, colon or semicolon
     before white space, and at blank lines; a single line break is a space, since
     licence texts are wrapped.  A semicolon before the version of a licence and the
@@ -129,25 +127,32 @@ def licence_sentences(text: Column) -> Column:
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:/?\*+/?|//+|#+|--+|;+)[ \t]?", "")
     sentences = F.split(plain, r"(?i)(?<=[.!?:;])(?<!spdx-license-identifier:)(?!(?<=;)\s+(?:either\s+)?version\b)\s+|\n\s*\n")
 
+    def found(normal: Column) -> Column:
+        # What a pattern matches gives way to its identifier, so that no later one matches it again.
+        for name, pattern in SENTENCES:
+            normal = F.regexp_replace(normal, pattern, f"<{name}>")
+        return bind(normal, lambda s: F.when(F.contains(s, F.lit("<")), F.regexp_extract_all(s, F.lit("<([^>]+)>")))
+                    .when(s.rlike(OTHER[1]), F.array(F.lit(OTHER[0]))))
+
     def identify(sentence: Column) -> Column:
-        def look_up(s: Column) -> Column:
-            found = F.lit(None).cast("string")
-            for name, pattern in reversed(SENTENCES):
-                found = F.when(s.rlike(pattern), name).otherwise(found)
-            return found
-        normal = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}+]+", " "))
-        return F.when(sentence.rlike(f"(?i){KEYWORDS}"), bind(normal, look_up))
-
-    numbered = F.transform(sentences, lambda s, i: F.struct(i.alias("number"), identify(s).alias("id"), s.alias("sentence")))
+        normal = F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, SPDX, " ")), r"[^\p{L}\p{N}+]+", " "))
+        tags = F.regexp_extract_all(F.regexp_replace(F.regexp_extract(sentence, SPDX, 1), SPDX_OTHER, " "), F.lit(SPDX_ID), F.lit(0))
+        none = F.array().cast("array<string>")
+        return F.concat(F.transform(tags, lambda t: F.concat(F.lit("spdx:"), t)), F.coalesce(found(F.regexp_replace(normal, DENIED, " ")), none))
+
+    numbered = F.transform(sentences, lambda s, i: F.when(s.rlike(f"(?i){KEYWORDS}"), F.transform(
+        identify(s), lambda name: F.struct(i.alias("number"), name.alias("id"), s.alias("sentence")))))
     none = F.array().cast("array<struct<number:int,id:string,sentence:string>>")
-    return F.when(text.rlike(f"(?i){KEYWORDS}"), F.filter(numbered, lambda s: s["id"].isNotNull())).otherwise(none)
+    return F.when(text.rlike(f"(?i){KEYWORDS}"), F.flatten(F.filter(numbered, lambda s: s.isNotNull()))).otherwise(none)
 
 
 def licences(identifiers: Column) -> Column:
-    """The distinct licences that the ordered rules find in a sequence of sentence identifiers."""
+    """The distinct licences in a sequence of sentence identifiers: those of SPDX tags, then what the ordered rules find."""
+    tags = F.transform(F.filter(identifiers, lambda i: i.startswith("spdx:")), lambda i: F.regexp_replace(
+        F.regexp_replace(F.substr(i, F.lit(6)), r"\+$", "-or-later"), "-only$", ""))
     rules = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids")) for name, ids in RULES])
     start = F.struct(F.concat(F.lit(""), F.array_join(F.transform(identifiers, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")).alias("left"),
-                     F.array().cast("array<string>").alias("found"))
+                     tags.alias("found"))
     apply = lambda state, rule: F.when(F.contains(state["left"], rule["ids"]), F.struct(
         F.replace(state["left"], rule["ids"], F.lit("|")).alias("left"),
         F.array_append(state["found"], rule["licence"]).alias("found"))).otherwise(state)

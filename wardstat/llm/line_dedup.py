@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wardstat.llm.shared import bind, stored
+from wardstat.llm.shared import bind, packed, stored, unpacked
 
 
 def lines_of(text: Column) -> Column:
@@ -75,8 +75,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     and texts without repeated passages stay as they are, byte for byte; a text that
     only repeats others becomes empty.
     """
-    out = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("_out"))
-    return docs.drop("lines_removed").join(out, "doc_id", "left") \
-        .withColumn("_left", F.when(F.col("_out").isNotNull(), without(F.col("text"), F.col("_out")))) \
-        .withColumn("text", F.when(F.col("_out").isNull(), F.col("text")).otherwise(F.col("_left.text"))) \
-        .select(*[c for c in docs.columns if c != "lines_removed"], F.coalesce("_left.lines_removed", F.lit(0)).alias("lines_removed"))
+    kept = [c for c in docs.columns if c != "lines_removed"]
+    out = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("out"))
+    return packed(docs).join(out, "doc_id", "left") \
+        .withColumn("left", F.when(F.col("out").isNotNull(), without(F.col("text"), F.col("out")))) \
+        .withColumn("text", F.when(F.col("out").isNull(), F.col("text")).otherwise(F.col("left.text"))) \
+        .select(*unpacked(kept).values(), F.coalesce("left.lines_removed", F.lit(0)).alias("lines_removed"))

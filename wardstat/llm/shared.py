@@ -20,6 +20,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, so that names an operator adds cannot clash with them."""
+    return docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def unpacked(columns: list[str]) -> dict[str, Column]:
+    """The original columns of a frame that :func:`packed` made, by name."""
+    return {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns}
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
