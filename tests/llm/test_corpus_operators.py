@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -288,6 +289,20 @@ def test_pieces_restore_texts_and_have_the_best_score(spark):
         assert sum(score[pieces.bytes[i]] for i in ids) == pytest.approx(best[-1])
 
 
+def test_long_text_without_spaces_has_the_same_pieces_either_way(monkeypatch):
+    pieces, rng = piece_codec.Pieces(piece_codec.default_model()), random.Random(6)
+    signs = [chr(c) for c in range(0x4E00, 0x4E80)] + list("abcdeing") + ["é", "\U0001f600"]
+    words = ["".join(rng.choices(signs, k=60)).encode()[:90] for _ in range(40)] + [b"unfolding"] * 2
+    one_by_one, counts = pieces.encode_units(words)
+    monkeypatch.setattr(piece_codec, "FEW", 0)
+    together, same = pieces.encode_units(words)
+    assert (one_by_one == together).all() and (counts == same).all()
+    monkeypatch.undo()
+    start = time.process_time()
+    pieces.encode_units(["".join(rng.choices(signs, k=20_000)).encode()])
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_packing_restores_ids(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001)

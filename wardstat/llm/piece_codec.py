@@ -4,6 +4,8 @@ A text becomes the sequence of pieces with the highest sum of scores (the Viterb
 path).  Distinct words are grouped by length and advance together, one byte at a
 time: substring hashes are looked up among the sorted hashes of all pieces, and
 the best score at each position keeps a pointer back to where its piece began.
+Words whose length few others share, such as the long runs of scripts without
+spaces, are searched for pieces at all their places at once instead.
 Bytes that no piece covers use the model's byte pieces, so decoding returns every
 text exactly.
 """
@@ -19,6 +21,10 @@ from pyspark.sql import Column, functions as F
 from wardstat.llm.texthash import _BYTE_VALUES, _ODD, UnitIds, _powers_up_to, gather, hash_spans, mix, runs, text_blocks
 
 WORDS_AT_ONCE = 20_000
+#: Words of one length up to which they are encoded one by one.
+FEW = 32
+#: Places of the table that tells most substrings that are no piece.
+SEEN = 1 << 18
 _SPACE, _LINE = 32, 10
 
 
@@ -56,36 +62,77 @@ class Pieces:
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(normal, np.int32)[order]
         self.scores = scores[self.ids]
+        self.seen = np.zeros(SEEN, bool)
+        self.seen[self.keys & np.uint64(SEEN - 1)] = True
         self.lengths = np.unique(self.count[normal])
         self.unknown = scores[normal].min() - 10
 
+    def find(self, sums: np.ndarray, begin: int | np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which substrings are pieces, and their places among the keys; ``sums`` are differences of running hashes."""
+        _, inverses = _powers_up_to(int(np.max(begin, initial=0)))
+        key = mix(sums * inverses[begin] + np.array([length], np.uint64) * _ODD)
+        likely = np.flatnonzero(self.seen[key & np.uint64(SEEN - 1)])
+        at = np.minimum(np.searchsorted(self.keys, key[likely]), len(self.keys) - 1)
+        same = self.keys[at] == key[likely]
+        return likely[same], at[same]
+
+    def viterbi_one(self, word: np.ndarray) -> list[int]:
+        """Best pieces of a single word: its pieces are found at all places first, then the path is followed."""
+        n = len(word)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[word] * _powers_up_to(n)[0][:n], out=sums[1:])
+        found = [(begin + length, begin, at) for length in self.lengths[self.lengths <= n]
+                 for begin, at in [self.find(sums[length:] - sums[:n + 1 - length], np.arange(n + 1 - length), length)]]
+        ends, begins, at = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(ends, kind="stable")
+        pieces = zip(begins[order].tolist(), self.scores[at[order]].tolist(), self.ids[at[order]].tolist())
+        best, back, chosen = [0.0], [0], [0]
+        alone = np.where((word & 0xC0) == 0x80, 0.0, self.unknown).tolist()
+        for end, (many, cost, own) in enumerate(zip(np.bincount(ends, minlength=n + 1)[1:].tolist(), alone, self.byte_ids[word].tolist())):
+            top, start = best[end] + cost, end
+            for _ in range(many):
+                begin, score, piece = next(pieces)
+                if best[begin] + score > top:
+                    top, start, own = best[begin] + score, begin, piece
+            best.append(top)
+            back.append(start)
+            chosen.append(own)
+        out, place = [], n
+        while place:
+            out.append(chosen[place])
+            place = back[place]
+        return out[::-1]
+
     def viterbi(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best pieces of words of equal length (rows of bytes): all ids in a row, and each word's number of ids."""
         rows, n = words.shape
-        powers, inverses = _powers_up_to(n)
-        sums = np.zeros((rows, n + 1), np.uint64)
-        np.cumsum(_BYTE_VALUES[words] * powers[:n], axis=1, out=sums[:, 1:])
-        best = np.zeros((rows, n + 1))
-        back, chosen = np.ones((rows, n + 1), np.int32), np.zeros((rows, n + 1), np.int32)
+        if rows <= min(n // 2, FEW):
+            each = [self.viterbi_one(word) for word in words]
+            return np.array([i for ids in each for i in ids], np.int32), np.array([len(ids) for ids in each], np.int64)
+        sums = np.zeros((n + 1, rows), np.uint64)
+        np.cumsum((_BYTE_VALUES[words] * _powers_up_to(n)[0][:n]).T, axis=0, out=sums[1:])
+        letters = np.ascontiguousarray(words.T)
+        best = np.zeros((n + 1, rows))
+        back, chosen = np.ones((n + 1, rows), np.int32), np.zeros((n + 1, rows), np.int32)
         for end in range(1, n + 1):
-            last = words[:, end - 1]
+            last = letters[end - 1]
             # An unknown letter costs once, at its first byte; the bytes that continue it are free.
-            top = best[:, end - 1] + np.where((last & 0xC0) == 0x80, 0.0, self.unknown)
-            ids, steps = self.byte_ids[last], np.ones(rows, np.int32)
+            top = best[end - 1] + np.where((last & 0xC0) == 0x80, 0.0, self.unknown)
+            ids, steps = self.byte_ids[last], back[end]
             for length in self.lengths[self.lengths <= end]:
                 begin = end - length
-                key = mix((sums[:, end] - sums[:, begin]) * inverses[begin] + np.array([length], np.uint64) * _ODD)
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                score = np.where(self.keys[at] == key, best[:, begin] + self.scores[at], -np.inf)
-                better = score > top
-                top, ids, steps = np.where(better, score, top), np.where(better, self.ids[at], ids), np.where(better, length, steps)
-            best[:, end], chosen[:, end], back[:, end] = top, ids, steps
+                own, at = self.find(sums[end] - sums[begin], begin, length)
+                score = best[begin, own] + self.scores[at]
+                better = score > top[own]
+                own = own[better]
+                top[own], ids[own], steps[own] = score[better], self.ids[at[better]], length
+            best[end], chosen[end] = top, ids
         out, used = np.full((rows, n), -1, np.int32), np.zeros(rows, np.int64)
         place, open_ = np.full(rows, n), np.arange(rows)
         while len(open_):
-            out[open_, n - 1 - used[open_]] = chosen[open_, place[open_]]
+            out[open_, n - 1 - used[open_]] = chosen[place[open_], open_]
             used[open_] += 1
-            place[open_] -= back[open_, place[open_]]
+            place[open_] -= back[place[open_], open_]
             open_ = open_[place[open_] > 0]
         return out[out >= 0], used
 
