@@ -9,11 +9,8 @@ Scale notes:
 * The split ranks rows by a seeded hash without a window over the whole
   class: a histogram of hash prefixes (bounded size) locates each class's
   cut bucket, and only rows inside that bucket are ranked.
-* Exact medians use Spark's exact percentile only for features with a
-  bounded number of distinct values (checked with HyperLogLog first).
-  Other features take range passes: approximate quantiles cut the feature
-  into ranges of about equal size, range counts locate the range holding
-  the middle rank, and only the distinct values of that range are ordered.
+* Exact medians rank only the values between two approximate quantiles around
+  the middle; the values below them are counted.
 """
 
 from __future__ import annotations
