@@ -69,15 +69,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .union(edges.select("b", "b").distinct())
 
 
-#: Bits of the filter of ``perhaps_in``: 8 MB.
-FILTER_BITS = 1 << 26
+#: Bits of the filter of ``perhaps_in`` at most (8 MB), and bits it keeps for each that is set.
+FILTER_BITS, FILTER_SPARE = 1 << 26, 64
 
 
 def id_filter(ids: DataFrame) -> tuple[Callable[[Column], Column], Callable[[pa.Array], pa.Array]]:
     """A test whether ids may be among the values of ``ids``' only column (long).
 
     Never false for one that is, and rarely true for others as long as there are
-    fewer ids than bits; its size is fixed.  The first function gives the place of an
+    fewer ids than bits; its size follows the ids up to a bound.  The first function gives the place of an
     id as a column; the second, called inside tasks, tells for places whether their ids
     may be among them.
     """
@@ -87,10 +87,13 @@ def id_filter(ids: DataFrame) -> tuple[Callable[[Column], Column], Callable[[pa.
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, own in zip(maps.column("part").to_pylist(), maps.column("bits").to_pylist()):
         bits[part * 4096:(part + 1) * 4096] = np.frombuffer(own, np.uint8)
+    used = int(np.bitwise_count(bits).sum())
+    while len(bits) > 4096 and 4 * len(bits) >= FILTER_SPARE * used:  # every task's machine stores a copy
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
     shared = ids.sparkSession.sparkContext.broadcast(bits)
 
     def test(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
+        at = places.to_numpy() & (8 * len(shared.value) - 1)
         return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
 
     return place, test
