@@ -4,7 +4,8 @@ In each of several tables a vector is rotated pseudo-randomly (sign flips and fa
 Hadamard transforms) and hashed to the nearest corner of the cross-polytope, that
 is to its largest coordinate and its sign; two such hashes make a bucket.  Every
 vector also probes its next likely buckets.  Vectors that meet in a bucket are
-compared by cosine in double precision.
+compared by cosine in double precision.  Equal vectors are reduced to one with a
+count first, so that large groups of them are never compared with each other.
 
 With the defaults a pair at a cosine of 0.9 in 64 dimensions meets in one table
 with probability 0.75, so about one such pair in a thousand is missed; closer
@@ -22,6 +23,8 @@ from wardstat.llm.shared import connected_components, stored
 TABLES, PROBES = 5, 4
 #: Vectors of one bucket that are compared in one piece of work; larger buckets are split into pairs of blocks.
 BLOCK = 1024
+#: Vectors are common when more than one in so many is equal to them; there are never more common ones than this.
+COMMON = 1000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -79,13 +82,13 @@ def _hash(batches):
         for size, (rows, x) in _unit_vectors(batch).items():
             if len(rows):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(rows)), pa.array(list(x), pa.list_(pa.float64())),
-                     pa.array(list(buckets(x) * 4096 + size % 4096), pa.list_(pa.int64()))], ["id", "v", "codes"])
+                    [batch.column("id").take(pa.array(rows)), batch.column("copies").take(pa.array(rows)), pa.array(list(x), pa.list_(pa.float64())),
+                     pa.array(list(buckets(x) * 4096 + size % 4096), pa.list_(pa.int64()))], ["id", "copies", "v", "codes"])
 
 
 def _link(least: float):
-    """Compare the vectors of each piece of work; per vector: links counted here, and the smallest id it reaches."""
-    def compare(ids, x, codes, side, code):
+    """Compare the vectors of each piece of work; per vector: links counted here, copies included, and the smallest id it reaches."""
+    def compare(ids, copies, x, codes, side, code):
         close = x @ x.T >= least
         np.fill_diagonal(close, False)
         if side.any():
@@ -98,7 +101,8 @@ def _link(least: float):
             i, j = a[k:k + 20_000], b[k:k + 20_000]
             both = (codes[i][:, :, None] == codes[j][:, None, :]).any(2)
             own = np.where(both, codes[i], np.iinfo(np.int64).max).min(1) == code
-            links += np.bincount(i[own], minlength=len(ids)) + np.bincount(j[own], minlength=len(ids))
+            np.add.at(links, i[own], copies[j[own]])
+            np.add.at(links, j[own], copies[i[own]])
         reach = ids.copy()
         while True:
             new = reach.copy()
@@ -121,7 +125,7 @@ def _link(least: float):
             edges = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (cell[1:] != cell[:-1])]))
             last = len(edges) if batch is None else len(edges) - 1
             edges = np.append(edges, len(code))
-            ids, side = table.column("id").to_numpy(), table.column("side").to_numpy()
+            ids, copies, side = (table.column(c).to_numpy() for c in ("id", "copies", "side"))
             x, codes = (np.array(table.column(c).combine_chunks().flatten()) for c in ("v", "codes"))
             sizes = table.column("v").combine_chunks().value_lengths().to_numpy()
             begin = np.concatenate([[0], np.cumsum(sizes)])
@@ -129,7 +133,7 @@ def _link(least: float):
             for k in range(last):
                 s, e = edges[k], edges[k + 1]
                 if e - s > 1:
-                    own = compare(ids[s:e], x[begin[s]:begin[e]].reshape(e - s, -1), codes[s:e], side[s:e], code[s])
+                    own = compare(ids[s:e], copies[s:e], x[begin[s]:begin[e]].reshape(e - s, -1), codes[s:e], side[s:e], code[s])
                     if own:
                         found.append(own)
             rest = table.slice(edges[last]) if batch is not None else None
@@ -152,7 +156,11 @@ def near_copies(vectors: DataFrame, id_column: str = "vec_id", vector_column: st
     or non-finite components, link with nothing; nor do vectors of different length.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"))
-    hashed = stored(rows.where("v is not null").mapInArrow(_hash, "id long, v array<double>, codes array<long>"))
+    usable = rows.where(F.exists("v", lambda c: c != 0) & F.forall("v", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))))
+    prints = usable.select("id", F.xxhash64("v").alias("p"), F.xxhash64(F.lit(1), "v").alias("q"))
+    firsts = stored(prints.groupBy("p", "q").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    hashed = stored(usable.join(firsts.select(F.col("first").alias("id"), "copies"), "id")
+                    .mapInArrow(_hash, "id long, copies long, v array<double>, codes array<long>"))
     places = hashed.select("id", F.explode("codes").alias("code"))
     full = places.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
 
@@ -169,6 +177,16 @@ def near_copies(vectors: DataFrame, id_column: str = "vec_id", vector_column: st
 
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    return rows.select("id").join(counts, "id", "left").join(groups, "id", "left").select(
+    found = stored(firsts.withColumnRenamed("first", "id").join(counts, "id", "left").join(groups, "id", "left")
+                   .select("p", "q", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                           F.coalesce("component_id", "id").alias("component_id")))
+
+    # Common vectors' results go to all tasks, so that no task gets all copies of one.
+    is_common = F.col("copies") > (found.agg(F.sum("copies")).first()[0] or 0) / COMMON
+    seen = rows.select("id", F.xxhash64("v").alias("p"), F.xxhash64(F.lit(1), "v").alias("q")) \
+        .join(F.broadcast(found.where(is_common)), ["p", "q"], "left")
+    out = seen.where("copies is not null").unionByName(
+        seen.where("copies is null").select("id", "p", "q").join(found.where(~is_common), ["p", "q"], "left"))
+    return out.select(
         F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
