@@ -25,7 +25,7 @@ from wardstat.llm.texthash import hash_spans, runs, text_blocks
 
 PASSAGE = 32
 #: Stretches of benchmark items that are searched for at once, on average.
-STRETCHES_AT_ONCE = 1000
+STRETCHES_AT_ONCE = 500
 #: Latent dimensions beyond one per stretch, and random directions used beyond those.
 TOPICS, EXTRA = 64, 32
 #: Terms in a larger share of all passages say little about a passage's content.
@@ -72,9 +72,11 @@ class Items:
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
 
-def _passages(items: Items, column: pa.Array):
+def _passages(items: Items, column: pa.Array, counted: np.ndarray | None = None):
     """Per block: its words as vocabulary positions, and term counts as (passage, term, count).
 
+    Only terms marked in ``counted`` are counted, by default all.
+
     Each text's passages are numbered on from the text's ``base``; one number is left
     free after each text, so that no text has a neighbour in another.
     """
@@ -82,7 +84,7 @@ def _passages(items: Items, column: pa.Array):
         terms, counts = items.locate(hashes), np.diff(first)
         base = np.concatenate([[0], np.cumsum(-(-counts // PASSAGE) + 1)])
         passage = np.repeat(base[:-1], counts) + (np.arange(len(terms)) - np.repeat(first[:-1], counts)) // PASSAGE
-        known = terms >= 0
+        known = terms >= 0 if counted is None else (terms >= 0) & counted[terms]
         keys, times = np.unique(passage[known] * len(items.vocabulary) + terms[known], return_counts=True)
         yield block, terms, first, base, keys // len(items.vocabulary), keys % len(items.vocabulary), times
 
@@ -138,9 +140,8 @@ def latent_space(docs: DataFrame, items: Items, seed: int = 7) -> np.ndarray:
     projected = (directions * weights[:, None]).astype(np.float32)
 
     def multiply(total, column):
-        for _, _, _, _, passages, terms, times in _passages(items, column):
-            used = weights[terms] > 0
-            passages, terms, times = passages[used], terms[used], times[used].astype(np.float32)
+        for _, _, _, _, passages, terms, times in _passages(items, column, weights > 0):
+            times = times.astype(np.float32)
             if not len(terms):
                 continue
             first = np.flatnonzero(np.diff(passages, prepend=-1))
@@ -224,23 +225,31 @@ def _search(docs: DataFrame, items: Items, kind: str, least: float) -> DataFrame
     queries = np.stack([latent[t].sum(0) for t in stretches])
     lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-12)
     queries /= lengths[:, None]
-    shared = docs.sparkSession.sparkContext.broadcast((items, latent, queries, lengths, owners))
+    # The largest share of any stretch's vector that one occurrence of each term can add.
+    adds = np.concatenate([(latent[k:k + 4096] @ (queries / lengths[:, None]).T).max(1, initial=0) for k in range(0, len(latent), 4096)])
+    shared = docs.sparkSession.sparkContext.broadcast((items, latent, adds, queries, lengths, owners))
 
     def search(batches):
-        items, latent, queries, lengths, owners = shared.value
+        items, latent, adds, queries, lengths, owners = shared.value
+        weighty = latent.any(1)
         for batch in batches:
             rows, hits, shares = [], [], []
-            for block, terms, first, base, passages, known, times in _passages(items, batch.column("text")):
-                vectors = np.zeros((base[-1] + 1, latent.shape[1]), np.float32)
-                edges = np.flatnonzero(np.diff(passages, prepend=-1))
-                if not len(edges):
+            for block, terms, first, base, passages, known, times in _passages(items, batch.column("text"), weighty):
+                # Passages whose terms cannot add up to a candidate are left out before the projection.
+                most = np.bincount(passages, times * adds[known], base[-1] + 1)
+                used = np.flatnonzero(most[:-1] + most[1:] >= 0.999 * CONTAINED)
+                if not len(used):
                     continue
+                needed = np.zeros(len(most), bool)
+                needed[used] = needed[used + 1] = True
+                row, kept = np.cumsum(needed) - 1, needed[passages]
+                passages, known, times = row[passages[kept]], known[kept], times[kept]
+                edges = np.flatnonzero(np.diff(passages, prepend=-1))
+                vectors = np.zeros((row[-1] + 1, latent.shape[1]), np.float32)
                 vectors[passages[edges]] = np.add.reduceat(times[:, None].astype(np.float32) * latent[known], edges)
-                vectors[:-1] += vectors[1:]
-                norms = np.linalg.norm(vectors, axis=1)
-                used = np.flatnonzero(norms > 1e-6)
-                along = vectors[used] @ queries.T
-                near, stretch = np.nonzero((along >= COSINE * norms[used, None]) & (along >= CONTAINED * lengths))
+                pairs = vectors[row[used]] + vectors[row[used + 1]]
+                along, norms = pairs @ queries.T, np.linalg.norm(pairs, axis=1)
+                near, stretch = np.nonzero((along >= COSINE * norms[:, None]) & (along >= CONTAINED * lengths) & (norms[:, None] > 1e-6))
                 places, item = np.unique([used[near], owners[stretch]], axis=1)
                 texts = np.searchsorted(base, places, "right") - 1
                 best: dict[tuple[int, int], float] = {}
