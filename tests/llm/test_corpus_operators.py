@@ -354,3 +354,14 @@ def test_audit_finds_added_data_and_missing_files(spark, tmp_path):
     assert got == {(longer, None)} | {(missing, r["page_id"]) for r in index.collect() if r["file"] == missing and r["page_id"] is not None}
     nothing = warc.write_archive(pages.limit(0), f"file://{folder}")
     assert nothing.count() == warc.damaged_records(nothing, f"file://{folder}", f"file://{replica}").count() == 0
+
+
+def test_equal_vectors_count_as_links(spark):
+    rng = np.random.default_rng(8)
+    a, b, far = rng.normal(size=(3, 16))
+    vectors = [a] * 300 + [a + 0.01 * b] * 20 + [far] + [np.zeros(16)] * 5
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1001, None)]
+    got = {r.vec_id: r for r in vector_dedup.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(got) == len(rows)
+    assert all((got[i].n_links, got[i].component_id, got[i].kept) == (319, 0, i == 0) for i in range(320))
+    assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in [*range(320, 326), 1000, 1001])
