@@ -1,8 +1,9 @@
 """Quality selection by importance resampling.
 
 Two generative models over hashed words and word pairs, one of good text (the
-target) and one of text as it comes (raw), give every document the log of its
-importance weight: the sum over its n-grams of log p_target - log p_raw.  Adding
+target) and one of all text as it comes (raw), give every document the log of its
+importance weight: the sum over its n-grams of log p_target - log p_raw, less a
+constant for each n-gram that labelled documents calibrate.  Adding
 Gumbel noise and taking the k largest draws k documents without replacement in
 proportion to their weights.
 """
@@ -18,7 +19,7 @@ from wardstat.llm.texthash import ASCII_LOWER, SEPARATORS, hash_spans, mix, runs
 
 #: Number of hash buckets that words and word pairs fall into.
 BUCKETS = 1 << 14
-#: Labelled documents the models are fitted on at most, picked by the hash of their id.
+#: Labelled documents the target model is fitted on at most, picked by the hash of their id.
 LABELLED_ROWS = 50_000
 
 _ALNUM = np.zeros(256, bool)
@@ -48,36 +49,74 @@ def ngram_buckets(column: pa.Array):
             np.concatenate([row, row[:-1][inside]])
 
 
+def _log_ratios(target: np.ndarray, raw: np.ndarray, total: float) -> np.ndarray:
+    """Log of target to raw probability, from the target's counts and the raw model's shares.
+
+    ``total`` is the number of n-grams in the target.  One more is added to both the
+    number seen and the number expected in each bucket, so rare words that no good
+    example has say next to nothing.
+    """
+    return np.log((target + 1) / (total * raw + 1))
+
+
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> np.ndarray:
     """Log ratio of the target to the raw model for every bucket.
 
-    The target model is counted over labelled documents of quality 1, the raw
-    model over labelled documents of any quality.  (Over unlabelled text as well,
-    every document would teach the raw model alone its own rare words and so
-    speak against itself.)  Without good examples all ratios are 0.
+    The raw model is counted over all texts, the target model over labelled documents
+    of quality 1.  A few good examples against a large corpus make all texts look
+    unlike the target, so the mean ratio that best parts labelled good from bad
+    documents (each good one weighed without its own n-grams) is taken off every
+    bucket: likelier good texts have sums above 0.  Without good examples all ratios are 0.
     """
     picked = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)
-    known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(stored(picked)), "doc_id", "left").select("text", (F.col("quality") == 1).alias("good"))
 
     def count(batches):
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            good = batch.column("quality").to_numpy(zero_copy_only=False) == 1
+            good = batch.column("good").fill_null(False).to_numpy(zero_copy_only=False)
             for block, buckets, rows in ngram_buckets(batch.column("text")):
                 counts[0] += np.bincount(buckets[good[block.first + rows]], minlength=BUCKETS)
                 counts[1] += np.bincount(buckets, minlength=BUCKETS)
         seen = np.flatnonzero(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, counts[:, seen])], ["bucket", "target", "raw"])
 
-    sums = known.select("text", "quality").mapInArrow(count, "bucket long, target long, raw long") \
+    sums = labelled.mapInArrow(count, "bucket long, target long, raw long") \
         .groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas()
-    counts = np.zeros((2, BUCKETS))
-    counts[:, sums["bucket"].to_numpy(int)] = sums[["target", "raw"]].to_numpy(float).T
-    if not counts[0].any():
+    target, raw = np.zeros((2, BUCKETS))
+    target[sums["bucket"]], raw[sums["bucket"]] = sums["target"], sums["raw"]
+    if not target.any():
         return np.zeros(BUCKETS)
-    target, raw = np.log((counts + 1) / (counts.sum(1, keepdims=True) + BUCKETS))
-    return target - raw
+    total, raw = target.sum(), raw / raw.sum()
+
+    def weigh(batches):
+        for batch in batches:
+            good = batch.column("good").to_numpy(zero_copy_only=False)
+            for block, buckets, rows in ngram_buckets(batch.column("text")):
+                keys, times = np.unique(rows * BUCKETS + buckets.astype(np.int64), return_counts=True)
+                rows, buckets = np.divmod(keys, BUCKETS)
+                own = np.where(good[block.first + rows], times, 0)
+                ratios = _log_ratios(target[buckets] - own, raw[buckets], total)
+                size = np.bincount(rows, times, block.rows)
+                has = np.flatnonzero(size)
+                means = np.bincount(rows, ratios * times, block.rows)[has] / size[has]
+                yield pa.RecordBatch.from_arrays([pa.array(np.floor(means * 1000).astype(np.int64)), pa.array(good[block.first + has].astype(bool))], ["mean", "good"])
+
+    means = labelled.where("good is not null").mapInArrow(weigh, "mean long, good boolean") \
+        .groupBy("mean").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("mean").toPandas()
+    return _log_ratios(target, raw, total) - _cut(*means.to_numpy(float).T) / 1000
+
+
+def _cut(means: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The value from which on means count as good with the fewest errors, both classes weighing the same.
+
+    ``means`` ascend; ``good`` and ``bad`` count the documents of each.  Halfway
+    into the gap where the classes are parted, and the lowest mean if none is bad.
+    """
+    lost = np.concatenate([[0], np.cumsum(good / max(good.sum(), 1) - bad / max(bad.sum(), 1))])
+    at = int(np.argmin(lost))
+    return float(means[0] if at == 0 else means[-1] + 1 if at == len(means) else (means[at - 1] + 1 + means[at]) / 2)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
