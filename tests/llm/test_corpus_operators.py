@@ -168,6 +168,16 @@ def test_short_repeated_passages_are_found_wherever_they_stand(spark):
     assert sorted(map(tuple, got)) == want and sum(0 < n < 4 for _, _, n in want) > 10
 
 
+def test_chunk_boundaries_do_not_shift(spark):
+    rng = random.Random(13)
+    passage = [sentence(rng, 6) for _ in range(60)]
+    texts = ["\n".join(lines) for lines in (passage, ["new", *passage], ["other", "lines", "above", *passage[20:]])]
+    rows = line_dedup.chunks(table(spark, texts)).collect()
+    ends = {d: {r["first_line"] + r["n"] for r in rows if r["doc_id"] == d} for d in (1, 2)}
+    assert len(ends[2]) > 3 and ends[2] == {e for e in ends[1] if e > 21}
+    assert {r["first_doc"] for r in rows} == {0} and min(r["n"] for r in rows) >= 2
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software, to deal in it. "
            "The above copyright notice and this permission notice shall be included in all\n copies. "
@@ -272,6 +282,17 @@ def test_quality_on_held_out_documents(spark):
     assert not any(got[200 + i] for i in range(3))
     assert quality.resample(docs, labels, k=17).where("selected").count() == 17
     assert quality.resample(docs, labels.limit(0)).where("selected").count() == 200
+    assert quality.resample(docs.limit(0), labels).count() == 0
+
+
+def test_few_good_examples_against_much_text(spark):
+    rng = random.Random(8)
+    good = [i % 4 > 0 for i in range(400)]
+    texts = [sentence(rng, 40, "abcdefghijklmnop") + ("" if g else " !! ?? ~~" * 8) for g in good]
+    labels = spark.createDataFrame([(i, int(good[i])) for i in range(16)] * 2 + [(None, 1)], "doc_id long, quality int")
+    got = {r["doc_id"]: r["selected"] for r in quality.resample(table(spark, texts), labels).collect()}
+    assert np.mean([got[i] for i in range(16, 400) if good[i]]) > 0.97
+    assert np.mean([got[i] for i in range(16, 400) if not good[i]]) < 0.03
 
 
 def test_pieces_restore_texts_and_have_the_best_score(spark):

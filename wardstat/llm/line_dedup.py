@@ -1,21 +1,26 @@
-"""Removal of repeated multi-line passages, found by the hashes of neighbouring lines.
+"""Removal of repeated multi-line passages by content-defined chunks of lines.
 
-A hash over two lines is rolled down every text.  Where such a pair of lines occurred
-before, both lines stand in a repeated passage; where the hashes stop being known, the
-passage ends.  Passages of any length from two lines on are found this way, at any
-place, and a passage inserted further up changes nothing for those below.  A line is
-removed after its bytes have been compared with those of the earlier place, so every
-line of the corpus stays at least where it comes first.
+A hash over two lines is rolled down every text.  It chooses the boundaries of chunks:
+one ends where the hashes stop following an earlier place of the corpus, and long
+matches are also cut at hashes of a fixed pattern.  Boundaries thus depend on the lines
+around them alone, so text inserted further up shifts none of them, and a repeated
+passage of two lines or more is found wherever it stands.  A chunk is removed after its
+bytes have been compared with those of the earlier place, so every line of the corpus
+stays at least where it comes first.
 
 Everything runs as built-in Spark expressions; no Python touches the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardstat.llm.shared import bind, packed, stored, unpacked
 
+#: One in so many rolling hashes cuts a long match, so that copies of different extent
+#: share most chunks and an often quoted text is fetched in few different pieces.
+CUT = 4
+
 
 def lines_of(text: Column) -> Column:
     """The text's lines; joined by line feeds they give the text."""
@@ -29,29 +34,35 @@ def pair_marks(text: Column) -> Column:
     return bind(lines_of(text), lambda lines: F.when(F.size(lines) > 1, F.transform(F.sequence(F.lit(1), F.size(lines) - 1), lambda i: mark(lines, i))))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines in passages of two or more lines that occurred before: ``doc_id`` and ``line`` (its number, from 0).
+def chunks(docs: DataFrame) -> DataFrame:
+    """Chunks whose hashes occurred before: ``doc_id``, ``line`` (the first, from 0), ``n`` lines, ``first_doc``, ``first_line``.
 
     Places are ordered by ``doc_id`` and line.  The earlier place may be in the same
-    document, but does not overlap the later one.
+    document.  Neighbouring chunks share a line.
     """
     marks = stored(docs.select("doc_id", F.posexplode(pair_marks(F.col("text"))).alias("line", "mark")).where("mark is not null"))
     first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = marks.join(first.select("mark", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")), "mark") \
-        .where("doc_id <> first_doc or line > first_line + 1")
-    suspects = stored(pairs.select("doc_id", F.explode(F.array(*[
-        F.struct((F.col("line") + k).alias("line"), F.struct("first_doc", (F.col("first_line") + k).alias("first_line")).alias("first"))
-        for k in (0, 1)])).alias("s")).groupBy("doc_id", "s.line").agg(F.min("s.first").alias("first")).select("doc_id", "line", "first.*"))
-
-    # Fetch the bytes of the suspects and of their earlier places alone, then compare them.
-    firsts = suspects.select("first_doc", "first_line").distinct()
-    wanted = suspects.withColumn("is_first", F.lit(False)) \
-        .union(firsts.select("first_doc", "first_line", "first_doc", "first_line", F.lit(True))) \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "first_doc", "first_line", "is_first")).alias("wanted"))
+    known = marks.join(first.select("mark", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")), "mark") \
+        .where("doc_id <> first_doc or line > first_line + 1").withColumn("shift", F.col("line") - F.col("first_line"))
+    match = Window.partitionBy("doc_id", "first_doc", "shift").orderBy("line")
+    cuts = F.count_if(F.pmod("mark", F.lit(CUT)) == 0).over(match.rowsBetween(Window.unboundedPreceding, -1))
+    return known.withColumn("run", F.col("line") - F.row_number().over(match)).withColumn("cuts", cuts) \
+        .groupBy("doc_id", "first_doc", "shift", "run", "cuts").agg(F.min("line").alias("line"), (F.count("*") + 1).cast("int").alias("n")) \
+        .select("doc_id", "line", "n", "first_doc", (F.col("line") - F.col("shift")).alias("first_line"))
+
+
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """The chunks that are equal to their earlier place byte for byte: ``doc_id``, ``line``, ``n``."""
+    suspects = stored(chunks(docs))
+    firsts = suspects.select("first_doc", "first_line", "n").distinct()
+    wanted = suspects.select("doc_id", "line", "n", "first_doc", "first_line", F.lit(False).alias("is_first")) \
+        .union(firsts.select("first_doc", "first_line", "n", "first_doc", "first_line", F.lit(True))) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "n", "first_doc", "first_line", "is_first")).alias("wanted"))
+    part = lambda lines, w: F.array_join(F.slice(lines, w["line"] + 1, w["n"]), "\n")
     texts = stored(docs.join(wanted, "doc_id").select("doc_id", F.explode(bind(F.struct(lines_of(F.col("text")).alias("lines"), "wanted"), lambda d: F.transform(
-        d["wanted"], lambda w: F.struct(w.alias("w"), F.get(d["lines"], w["line"]).alias("bytes"))))).alias("s")).select("doc_id", "s.w.*", "s.bytes"))
-    earlier = texts.where("is_first").select("first_doc", "first_line", F.col("bytes").alias("first_bytes"))
-    return texts.where("not is_first").join(earlier, ["first_doc", "first_line"]).where("bytes = first_bytes").select("doc_id", "line")
+        d["wanted"], lambda w: F.struct(w.alias("w"), part(d["lines"], w).alias("bytes"))))).alias("s")).select("doc_id", "s.w.*", "s.bytes"))
+    earlier = texts.where("is_first").select("first_doc", "first_line", "n", F.col("bytes").alias("first_bytes"))
+    return texts.where("not is_first").join(earlier, ["first_doc", "first_line", "n"]).where("bytes = first_bytes").select("doc_id", "line", "n")
 
 
 def without(text: Column, out: Column) -> Column:
@@ -76,7 +87,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     only repeats others becomes empty.
     """
     kept = [c for c in docs.columns if c != "lines_removed"]
-    out = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("out"))
+    lines = F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("n") - 1)))
+    out = repeated_chunks(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.array_distinct(lines)).alias("out"))
     return packed(docs).join(out, "doc_id", "left") \
         .withColumn("left", F.when(F.col("out").isNotNull(), without(F.col("text"), F.col("out")))) \
         .withColumn("text", F.when(F.col("out").isNull(), F.col("text")).otherwise(F.col("left.text"))) \
