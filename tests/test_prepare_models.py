@@ -2,6 +2,8 @@
 
 # All rows built here are made up for the tests.
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +133,13 @@ def test_boosted_trees_learn_and_reload(spark, tmp_path):
         "Encounter_Id", F.col("score").alias("s2"))
     diff = scored.join(again, "Encounter_Id").where(F.col("score") != F.col("s2")).count()
     assert diff == 0
+
+
+def test_models_are_fitted_on_partitions_of_many_rows(spark, monkeypatch):
+    parts = []
+    estimator = SimpleNamespace(fit=lambda rows: parts.append((rows.rdd.getNumPartitions(), rows.count())))
+    rows = spark.range(100).repartition(16)
+    models.fit_model(rows, SimpleNamespace(stages=[]), estimator)
+    monkeypatch.setattr(models, "PARTITION_ROWS", 30)
+    models.fit_model(rows, SimpleNamespace(stages=[]), estimator)
+    assert parts == [(1, 100), (4, 100)]

@@ -11,6 +11,8 @@ MLlib stages and scores identically after reloading.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -21,6 +23,9 @@ from wardstat.operators import prepare
 from wardstat.schemas import LABEL
 
 FEATURES = "features"
+# Training rows in one partition at least.  A fit runs hundreds of short jobs over the
+# same rows, and each of them pays for every partition.
+PARTITION_ROWS = 20_000
 
 
 def _sql_string(value: str) -> str:
@@ -111,7 +116,7 @@ def boosted_trees(weight_col: str = "boosted_weight", trees: int = 100, depth: i
 def fit_model(train_weighted: DataFrame, prep: FittedPreprocessing, estimator) -> PipelineModel:
     """Preprocessing plus a fitted classifier, as one saveable ``PipelineModel``."""
     prepared = PipelineModel(stages=prep.stages).transform(train_weighted)
-    model = estimator.fit(prepared)
+    model = estimator.fit(prepared.coalesce(max(1, math.ceil(train_weighted.count() / PARTITION_ROWS))))
     return PipelineModel(stages=list(prep.stages) + [model])
 
 
