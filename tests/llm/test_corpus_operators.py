@@ -95,6 +95,15 @@ def test_shared_counts_match_set_intersections():
     assert (jaccard_join.shared_counts(sets) == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]).all()
 
 
+def test_signatures_within_one_component_are_left_out(spark):
+    own, shared, other = 5 << 40, 2**63 + (7 << 40), 11 << 40
+    rows = [(1, 1, [own, shared]), (2, 1, [own, shared]), (3, 3, [shared]), (4, 4, [other])]
+    signed = spark.createDataFrame([(d, p, bytearray(np.array(s, np.uint64).tobytes())) for d, p, s in rows],
+                                   "doc_id long, part long, signs binary").repartition(3)
+    got = jaccard_join._mixed_lists(signed, np.uint64(26)).collect()
+    assert sorted((r.doc_id, r.part, r.members) for r in got) == [(1, 1, 3), (2, 1, 3), (3, 3, 3)]
+
+
 def test_near_copies_of_nothing(spark):
     assert jaccard_join.near_copies(table(spark, [])).count() == 0
 
