@@ -15,9 +15,9 @@ Steps, in order:
    complete previous one;
 7. audit the row counts of the six tables.
 
-Each child extract is read once: every row is tagged with a rejection
-reason by left joins against the loaded parents' key sets (one row per
-key), persisted, and written either to the table or to its quarantine.
+Every child row is tagged with a rejection reason by the reference ids that
+have no loaded parent, which are found from the ids alone; the tagged rows are
+persisted and written either to the table or to its quarantine.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ from wardstat.operators.keying import conflicting_keys, key_rows
 from wardstat.operators.quality import table_row_counts
 from wardstat.operators.scoring import PREDICTIONS_TABLE, empty_predictions
 from wardstat.schemas import CLINICAL_TABLES, LOAD_ORDER
+from wardstat.session import checkpoint_dir
 from wardstat.sources.cleaning import (DEFAULT_RENAMES, conform_schema, normalize_missing,
                                       normalized_sql, rename_columns)
 from wardstat.sources.warehouse import Warehouse, new_run_id
 
 QUARANTINE_TABLE = "quarantine"
+# Repeated keys, or references without a parent, that every task may hold.
+FEW_IDS = 500_000
 LOADED_TABLES = LOAD_ORDER + [PREDICTIONS_TABLE]
 
 
@@ -51,33 +54,47 @@ def _quarantine(df: DataFrame, table: str, reason: str) -> DataFrame:
                      payload.alias("row_json"))
 
 
+def _few(ids: DataFrame) -> DataFrame | None:
+    """``ids`` computed once and sent to every task in joins; None when they are more than ``FEW_IDS``."""
+    checkpoint_dir(ids.sparkSession)
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else None
+
+
 def _split_keyed(df: DataFrame, table: str, key: str = "Id"):
     """Keyed rows, plus the quarantined rows of conflicting or NULL keys.
 
-    Conflicts are rare, so the semi-join that fetches their rows sees a small
-    key set (AQE broadcasts it when its measured size allows).
+    Whole rows are grouped by key only where the key repeats; the others are keyed
+    already and need no shuffle.  Where very many keys repeat, all rows are grouped.
     """
-    keyed = key_rows(df, key)
-    bad_keys = conflicting_keys(df, key).select(F.col(key).alias("_bad"))
-    conflicts = df.join(bad_keys, df[key] == bad_keys._bad, "left_semi")
+    with_key, single = df.where(F.col(key).isNotNull()), None
+    repeated = _few(with_key.groupBy(F.col(key).alias("_again")).count().where("count > 1").select("_again"))
+    if repeated is not None:
+        single = with_key.join(repeated, F.col(key) == F.col("_again"), "left_anti")
+        with_key = with_key.join(repeated, F.col(key) == F.col("_again"), "left_semi")
+    keyed = key_rows(with_key, key)
+    bad_keys = conflicting_keys(with_key, key).select(F.col(key).alias("_bad"))
+    conflicts = with_key.join(bad_keys, with_key[key] == bad_keys._bad, "left_semi")
     null_keys = df.where(F.col(key).isNull())
-    return keyed, (_quarantine(conflicts, table, "conflicting rows for key")
-                   .unionByName(_quarantine(null_keys, table, "null key")))
+    return (keyed if single is None else single.unionByName(keyed),
+            _quarantine(conflicts, table, "conflicting rows for key").unionByName(_quarantine(null_keys, table, "null key")))
 
 
 def _tag_references(df: DataFrame, checks: list[tuple[str, DataFrame]]) -> DataFrame:
     """Add ``_reason``: NULL when every non-NULL reference has a loaded parent.
 
-    One left join per reference against the parent's key set (one row per
-    key), so the child is read once; NULL references are allowed.
+    Only the distinct reference ids are compared with the parents' keys.  The few
+    without a parent go to every task, so that whole rows need no shuffle.
     """
     reason = F.lit(None).cast("string")
     tagged = df
     for fk, parent_ids in checks:
-        ids = parent_ids.select(F.col("Id").alias(f"_pk_{fk}"))
-        tagged = tagged.join(ids, tagged[fk] == ids[f"_pk_{fk}"], "left")
-        missing = F.col(fk).isNotNull() & F.col(f"_pk_{fk}").isNull()
-        reason = F.coalesce(reason, F.when(missing, F.lit(f"{fk} matches no loaded parent")))
+        ids = df.select(F.col(fk).alias(f"_no_{fk}")).where(F.col(f"_no_{fk}").isNotNull()).distinct()
+        orphans = ids.join(parent_ids, ids[f"_no_{fk}"] == parent_ids["Id"], "left_anti")
+        few = _few(orphans)
+        missing = orphans if few is None else few
+        tagged = tagged.join(missing, F.col(fk) == F.col(f"_no_{fk}"), "left")
+        reason = F.coalesce(reason, F.when(F.col(f"_no_{fk}").isNotNull(), F.lit(f"{fk} matches no loaded parent")))
     return tagged.select(*df.columns, reason.alias("_reason"))
 
 
