@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from wardstat.plans import load
 from wardstat.schemas import ENCOUNTERS, PATIENTS
 from wardstat.sources import cleaning, extracts
 from wardstat.sources.warehouse import Warehouse
@@ -100,3 +101,15 @@ def test_load_splits_children_into_loaded_and_quarantined(spark, tmp_path):
         assert reasons <= {"PATIENT matches no loaded parent", "ENCOUNTER matches no loaded parent"}
     conflicts = wh.read("quarantine/patients").where("reason = 'conflicting rows for key'").count()
     assert conflicts > 0
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_load_keys_rows_with_few_and_many_repeated_ids(spark, monkeypatch, few):
+    monkeypatch.setattr(load, "FEW_IDS", few)
+    rows = [("a", 1), ("b", 1), ("b", 1), ("c", 1), ("c", 2), (None, 1)]
+    df = spark.createDataFrame(rows, "Id string, x int")
+    keyed, rejected = load._split_keyed(df, "patients")
+    assert sorted(map(tuple, keyed.collect())) == [("a", 1), ("b", 1)]
+    assert sorted(r.reason for r in rejected.collect()) == ["conflicting rows for key"] * 2 + ["null key"]
+    tagged = load._tag_references(df, [("Id", spark.createDataFrame([("a",), ("b",)], "Id string"))])
+    assert sorted(r.x for r in tagged.where("_reason is not null").collect()) == [1, 2]
