@@ -143,3 +143,11 @@ def test_models_are_fitted_on_partitions_of_many_rows(spark, monkeypatch):
     monkeypatch.setattr(models, "PARTITION_ROWS", 30)
     models.fit_model(rows, SimpleNamespace(stages=[]), estimator)
     assert parts == [(1, 100), (4, 100)]
+
+
+def test_models_are_fitted_on_stored_vectors_alone(spark):
+    seen = []
+    estimator = SimpleNamespace(fit=lambda rows: seen.append((rows.columns, rows.rdd.toDebugString().decode())))
+    rows = spark.range(100).selectExpr("id", "id % 2 as Target_Readmitted_30D", "1.0 as boosted_weight")
+    models.fit_model(rows, SimpleNamespace(stages=[]), estimator)
+    assert seen[0][0] == ["Target_Readmitted_30D", "boosted_weight"] and "ReliableCheckpointRDD" in seen[0][1]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from wardstat.operators import prepare
 from wardstat.schemas import LABEL
+from wardstat.session import checkpoint_dir
 
 FEATURES = "features"
 # Training rows in one partition at least.  A fit runs hundreds of short jobs over the
@@ -113,10 +114,21 @@ def boosted_trees(weight_col: str = "boosted_weight", trees: int = 100, depth: i
                          lossType="logistic")
 
 
+def in_large_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, ``count`` of them, in partitions of at least about ``PARTITION_ROWS``."""
+    return rows.coalesce(max(1, math.ceil(count / PARTITION_ROWS)))
+
+
 def fit_model(train_weighted: DataFrame, prep: FittedPreprocessing, estimator) -> PipelineModel:
-    """Preprocessing plus a fitted classifier, as one saveable ``PipelineModel``."""
+    """Preprocessing plus a fitted classifier, as one saveable ``PipelineModel``.
+
+    The vectors are checkpointed: every task of a fit carries the whole lineage of its
+    input, which for preprocessed rows takes longer to unpack than a pass over them.
+    """
+    checkpoint_dir(train_weighted.sparkSession)
     prepared = PipelineModel(stages=prep.stages).transform(train_weighted)
-    model = estimator.fit(prepared.coalesce(max(1, math.ceil(train_weighted.count() / PARTITION_ROWS))))
+    vectors = prepared.select(*[c for c in prepared.columns if c in (FEATURES, LABEL, *prepare.WEIGHTS)])
+    model = estimator.fit(in_large_partitions(vectors, train_weighted.count()).checkpoint())
     return PipelineModel(stages=list(prep.stages) + [model])
 
 

@@ -26,6 +26,7 @@ from wardstat.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 ID_COLUMNS = ("Encounter_Id", "Patient_Id")
 EXCLUDED_COLUMNS = ("Days_To_Readmission",)
+WEIGHTS = ("balanced_weight", "boosted_weight")
 HASH_BUCKETS = 1 << 16
 # Values on either side of a median that are ranked exactly.
 MEDIAN_ROWS = 500_000

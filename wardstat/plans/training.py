@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wardstat.operators import metrics, models, prepare
 from wardstat.schemas import LABEL
+from wardstat.session import side_by_side
 from wardstat.sources.warehouse import Warehouse, new_run_id
 
 MATRIX_TABLE = "ml_feature_matrix"
@@ -46,19 +48,23 @@ def model_comparison(spark: SparkSession, matrix: DataFrame, warehouse: Warehous
     run = new_run_id()
     stored = spark.read.parquet(warehouse.write(MATRIX_TABLE, matrix, run))
     numeric, categorical = prepare.feature_roles(stored)
-    split = prepare.stratified_split(stored, LABEL, "Encounter_Id", test_size, seed).cache()
+    split = models.in_large_partitions(
+        prepare.stratified_split(stored, LABEL, "Encounter_Id", test_size, seed), stored.count()).cache()
     train = prepare.class_weights(split.where(F.col("split") == "train")).cache()
     test = split.where(F.col("split") == "test")
     n_train = train.count()
     prep = models.fit_preprocessing(train, numeric, categorical)
     estimators = {LOGISTIC: models.logistic_regression(n_train),
                   BOOSTED: models.boosted_trees(trees=trees, seed=seed)}
-    results, registry = [], []
-    for name, estimator in estimators.items():
-        fitted = models.fit_model(train, prep, estimator)
+
+    def fit(name: str) -> tuple[str, dict]:
+        fitted = models.fit_model(train, prep, estimators[name])
         path = f"{warehouse.root}/models/{name}/v={run}"
         fitted.write().save(path)
-        scores = evaluate(models.positive_probability(fitted.transform(test)))
+        return path, evaluate(models.positive_probability(fitted.transform(test)))
+
+    results, registry = [], []
+    for name, (path, scores) in zip(estimators, side_by_side(spark, [partial(fit, name) for name in estimators])):
         results.append((name, scores["roc_auc"], scores["recall"], scores["pr_auc"]))
         registry.append((name, path, run, json.dumps(scores)))
     out = spark.createDataFrame(results, "model string, roc_auc double, recall double, pr_auc double")
