@@ -21,7 +21,7 @@ from wardstat.plans import evaluation, jobs, load, training, views
 from wardstat.schemas import CLINICAL_TABLES
 from wardstat.sources import cleaning
 from wardstat.sources.warehouse import Warehouse, modified
-from wardstat.session import checkpoint_dir, prepare_session
+from wardstat.session import checkpoint_dir, prepare_session, side_by_side
 from wardstat.sources.tables import read_table, table_path
 
 
@@ -288,17 +288,18 @@ def build_feature_matrix(spark, data_dir):
 
 
 def _trained_warehouse(spark, data_dir) -> Warehouse:
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir)
     if training.latest_model_path(wh) is None:
-        model_comparison(spark, data_dir).collect()
-    return wh
+        model_comparison(spark, data_dir)
+    return _loaded_warehouse(spark, data_dir)
 
 
 def model_comparison(spark, data_dir):
     """Training job: both models on one stratified split; returns hold-out metrics."""
     prepare_session(spark)
-    wh = _loaded_warehouse(spark, data_dir)
-    return training.model_comparison(spark, matrix(spark, data_dir), wh)
+    return side_by_side(spark, [
+        lambda: training.model_comparison(spark, matrix(spark, data_dir), warehouse(spark, data_dir)),
+        lambda: _loaded_warehouse(spark, data_dir)])[0]
 
 
 def score_encounters(spark, data_dir):
