@@ -1,10 +1,15 @@
 """A load or a set of reports becomes visible as a whole, or not at all."""
 
+import threading
+
 import pytest
+from pyspark.sql import DataFrame
 
 from wardstat.operators.scoring import ROW_COUNT_TABLE, store_predictions
 from wardstat.plans import jobs, load
 from wardstat.schemas import CLINICAL_TABLES
+from wardstat.session import side_by_side
+from wardstat.sources.tables import read_tables
 from wardstat.sources.warehouse import Warehouse
 
 
@@ -84,3 +89,15 @@ def test_storing_predictions_stores_their_number(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     store_predictions(wh, spark.createDataFrame([("e", "p", None, 0, 0.1, "v")] * 3, PREDICTIONS))
     assert wh.read(ROW_COUNT_TABLE).first().row_count == 3
+
+
+def test_load_keeps_no_table_in_memory(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrame, "persist")
+    tables = read_tables(spark, small_dir)
+    counts = load.load_clinical_warehouse(spark, tables, Warehouse(spark, str(tmp_path)))
+    assert {r.table_name for r in counts.where("row_count > 0").collect()} == set(tables)
+
+
+def test_jobs_side_by_side_overlap_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)
+    assert side_by_side(spark, [lambda: (both.wait(), 1)[1], lambda: (both.wait(), 2)[1]]) == [1, 2]

@@ -16,13 +16,15 @@ Steps, in order:
 7. audit the row counts of the six tables.
 
 Every child row is tagged with a rejection reason by the reference ids that
-have no loaded parent, which are found from the ids alone; the tagged rows are
-persisted and written either to the table or to its quarantine.
+have no loaded parent, which are found from the ids alone, and goes either to the
+table or to its quarantine.  Each of the two reads the extract: that is cheaper than
+keeping whole tables in memory or on local disks in between.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from wardstat.operators.keying import conflicting_keys, key_rows
 from wardstat.operators.quality import table_row_counts
 from wardstat.operators.scoring import PREDICTIONS_TABLE, empty_predictions
 from wardstat.schemas import CLINICAL_TABLES, LOAD_ORDER
-from wardstat.session import checkpoint_dir
+from wardstat.session import checkpoint_dir, side_by_side
 from wardstat.sources.cleaning import (DEFAULT_RENAMES, conform_schema, normalize_missing,
                                       normalized_sql, rename_columns)
 from wardstat.sources.warehouse import Warehouse, new_run_id
@@ -103,22 +105,18 @@ def _stage_checked(warehouse: Warehouse, table: str, df: DataFrame,
                    rejected: DataFrame | None = None) -> dict[str, str]:
     """Stage rows with loaded parents as ``table``; quarantine the rest with the reason.
 
-    The tagged rows are persisted (memory and disk) so that both outputs
-    come from one read of the extract.  ``rejected`` holds rows quarantined
-    earlier (conflicting keys) and joins the same quarantine table.
+    ``rejected`` holds rows quarantined earlier (conflicting keys) and joins the
+    same quarantine table.
     """
-    tagged = _tag_references(df, checks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        path = warehouse.stage(table, tagged.where(F.col("_reason").isNull()).drop("_reason"), run)
-        bad = tagged.where(F.col("_reason").isNotNull())
-        quarantined = bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
-                                 F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
-        if rejected is not None:
-            quarantined = rejected.unionByName(quarantined)
-        name = f"{QUARANTINE_TABLE}/{table}"
-        return {table: path, name: warehouse.stage(name, quarantined, run)}
-    finally:
-        tagged.unpersist()
+    tagged = _tag_references(df, checks)
+    path = warehouse.stage(table, tagged.where(F.col("_reason").isNull()).drop("_reason"), run)
+    bad = tagged.where(F.col("_reason").isNotNull())
+    quarantined = bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+                             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+    if rejected is not None:
+        quarantined = rejected.unionByName(quarantined)
+    name = f"{QUARANTINE_TABLE}/{table}"
+    return {table: path, name: warehouse.stage(name, quarantined, run)}
 
 
 def load_clinical_warehouse(spark: SparkSession, extracts: dict[str, DataFrame],
@@ -140,9 +138,10 @@ def load_clinical_warehouse(spark: SparkSession, extracts: dict[str, DataFrame],
                              [("PATIENT", loaded_patients)], run, conflicts)
     loaded_encounters = spark.read.parquet(staged["encounters"]).select("Id")
 
-    for child in ("conditions", "observations", "medications"):
-        staged |= _stage_checked(warehouse, child, clean[child],
-                                 [("PATIENT", loaded_patients), ("ENCOUNTER", loaded_encounters)], run)
+    parents = [("PATIENT", loaded_patients), ("ENCOUNTER", loaded_encounters)]
+    for child in side_by_side(spark, [partial(_stage_checked, warehouse, t, clean[t], parents, run)
+                                      for t in ("conditions", "observations", "medications")]):
+        staged |= child
 
     staged[PREDICTIONS_TABLE] = warehouse.stage(PREDICTIONS_TABLE, empty_predictions(spark), run)
     warehouse.publish(staged)
