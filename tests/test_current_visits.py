@@ -82,3 +82,11 @@ def test_views_answer_by_name_and_are_replaced(spark, tables, tmp_path):
     second = views.register_feature_views(wh, none).collect()
     assert [r.column_names for r in second] == [r.column_names for r in first]
     assert spark.sql("SELECT count(*) FROM ml_feature_matrix").first()[0] == 0
+
+
+def test_matrix_view_is_built_on_the_written_visits(spark, tables, tmp_path, monkeypatch):
+    expected = features.ml_feature_matrix(*tables.values())
+    monkeypatch.delattr(features, "readmission_base")  # visits are sequenced once, for their own view
+    views.register_feature_views(Warehouse(spark, str(tmp_path)), tables)
+    got = spark.table("ml_feature_matrix")
+    assert got.columns == expected.columns and sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))

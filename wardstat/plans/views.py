@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from wardstat.operators import conditions, features, medications, observations, visits
 from wardstat.sources.warehouse import Warehouse
 
-# Each view's rows from the clinical tables.
+# Each view's rows from the clinical tables and the views above it, which are written by then.
 FEATURE_VIEWS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
+    "readmission_base": lambda t: visits.readmission_base(t["encounters"]),
     "active_conditions_per_encounter": lambda t: conditions.active_conditions_per_encounter(t["encounters"], t["conditions"]),
     "medications_per_encounter": lambda t: medications.medications_per_encounter(t["encounters"], t["medications"]),
-    "ml_feature_matrix": lambda t: features.ml_feature_matrix(t["patients"], t["encounters"], t["conditions"],
-                                                              t["observations"], t["medications"]),
-    "readmission_base": lambda t: visits.readmission_base(t["encounters"]),
+    "ml_feature_matrix": lambda t: features.visit_features(t["readmission_base"], t["patients"], t["conditions"],
+                                                           t["observations"], t["medications"]),
     "vitals_per_encounter": lambda t: observations.vitals_per_encounter(t["encounters"], t["observations"]),
 }
 
@@ -31,7 +31,10 @@ def register_feature_views(warehouse: Warehouse, tables: dict[str, DataFrame],
     of a shared metastore finds them.
     """
     spark = warehouse.spark
-    stored = {name: warehouse.write(f"views/{name}", build(tables)) for name, build in FEATURE_VIEWS.items()}
+    stored, known = {}, dict(tables)
+    for name, build in FEATURE_VIEWS.items():
+        stored[name] = warehouse.write(f"views/{name}", build(known))
+        known[name] = spark.read.parquet(stored[name])
     rows = []
     for name, path in stored.items():
         if permanent:
