@@ -145,6 +145,15 @@ def test_models_are_fitted_on_partitions_of_many_rows(spark, monkeypatch):
     assert parts == [(1, 100), (4, 100)]
 
 
+def test_logistic_regression_is_fitted_on_fewer_partitions(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(models.LogisticRegression, "fit", lambda _, rows: parts.append((rows.rdd.getNumPartitions(), rows.count())))
+    monkeypatch.setattr(models, "PARTITION_ROWS", 10)
+    monkeypatch.setattr(models, "LOGISTIC_PARTITION_ROWS", 50)
+    models.fit_model(spark.range(100).repartition(16), SimpleNamespace(stages=[]), models.logistic_regression(100))
+    assert parts == [(2, 100)]
+
+
 def test_models_are_fitted_on_stored_vectors_alone(spark):
     seen = []
     estimator = SimpleNamespace(fit=lambda rows: seen.append((rows.columns, rows.rdd.toDebugString().decode())))

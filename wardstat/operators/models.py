@@ -26,7 +26,10 @@ from wardstat.session import checkpoint_dir
 FEATURES = "features"
 # Training rows in one partition at least.  A fit runs hundreds of short jobs over the
 # same rows, and each of them pays for every partition.
-PARTITION_ROWS = 20_000
+PARTITION_ROWS = 10_000
+# The same for logistic regression.  It passes over a row much faster, and from seven
+# partitions on each of its passes adds up the gradients in a stage of their own.
+LOGISTIC_PARTITION_ROWS = 100_000
 
 
 def _sql_string(value: str) -> str:
@@ -114,9 +117,9 @@ def boosted_trees(weight_col: str = "boosted_weight", trees: int = 100, depth: i
                          lossType="logistic")
 
 
-def in_large_partitions(rows: DataFrame, count: int) -> DataFrame:
-    """``rows``, ``count`` of them, in partitions of at least about ``PARTITION_ROWS``."""
-    return rows.coalesce(max(1, math.ceil(count / PARTITION_ROWS)))
+def in_large_partitions(rows: DataFrame, count: int, least: int = PARTITION_ROWS) -> DataFrame:
+    """``rows``, ``count`` of them, in partitions of at least about ``least``."""
+    return rows.coalesce(max(1, math.ceil(count / least)))
 
 
 def fit_model(train_weighted: DataFrame, prep: FittedPreprocessing, estimator) -> PipelineModel:
@@ -128,7 +131,8 @@ def fit_model(train_weighted: DataFrame, prep: FittedPreprocessing, estimator) -
     checkpoint_dir(train_weighted.sparkSession)
     prepared = PipelineModel(stages=prep.stages).transform(train_weighted)
     vectors = prepared.select(*[c for c in prepared.columns if c in (FEATURES, LABEL, *prepare.WEIGHTS)])
-    model = estimator.fit(in_large_partitions(vectors, train_weighted.count()).checkpoint())
+    least = LOGISTIC_PARTITION_ROWS if isinstance(estimator, LogisticRegression) else PARTITION_ROWS
+    model = estimator.fit(in_large_partitions(vectors, train_weighted.count(), least).checkpoint())
     return PipelineModel(stages=list(prep.stages) + [model])
 
 
