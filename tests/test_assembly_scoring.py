@@ -3,11 +3,14 @@ matrix rows; batch scoring replaces predictions with one row per matrix row."""
 
 # All rows come from the small test tables; nothing here is real patient data.
 
+from types import SimpleNamespace
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from helpers import rows
+from wardstat import queries
 from wardstat.operators import features, models, prepare
 from wardstat.plans import jobs, training
 from wardstat.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -75,3 +78,20 @@ def test_batch_scoring_replaces_predictions(spark, small_dir, tmp_path):
     same = first.select("ENCOUNTER_ID", F.col("READMISSION_RISK_SCORE").alias("a")).join(
         second.select("ENCOUNTER_ID", F.col("READMISSION_RISK_SCORE").alias("b")), "ENCOUNTER_ID")
     assert same.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_scoring_reads_the_matrix_that_training_stored(spark, small_dir, tmp_path, monkeypatch):
+    m, t = _matrix(spark, small_dir), read_tables(spark, small_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for name, table in (("encounters", t["encounters"]), ("patients", t["patients"]), (training.MATRIX_TABLE, m)):
+        wh.write(name, table)
+    model = SimpleNamespace(transform=lambda df: df.withColumn("probability", array_to_vector(F.array(F.lit(0.25), F.lit(0.75)))))
+    monkeypatch.setattr(queries, "_trained_warehouse", lambda *_: wh)
+    monkeypatch.setattr(training, "load_model", lambda *_: model)
+    monkeypatch.delattr(queries, "matrix")
+    ids = {r[0] for r in m.select("Encounter_Id").collect()}
+    for query, copies in ((queries.score_encounters, 1), (queries.batch_score_predictions, 1)):
+        scored = query(spark, small_dir)
+        id_col = next(c for c in scored.columns if c.lower() == "encounter_id")
+        found = [r[0] for r in scored.select(id_col).collect()]
+        assert len(found) == copies * len(ids) and set(found) == ids

@@ -288,6 +288,7 @@ def build_feature_matrix(spark, data_dir):
 
 
 def _trained_warehouse(spark, data_dir) -> Warehouse:
+    """The work warehouse with its tables, the trained models and the feature matrix that training stored."""
     wh = warehouse(spark, data_dir)
     if training.latest_model_path(wh) is None:
         model_comparison(spark, data_dir)
@@ -306,14 +307,14 @@ def score_encounters(spark, data_dir):
     """Every matrix row scored by the newest saved boosted-trees model."""
     prepare_session(spark)
     wh = _trained_warehouse(spark, data_dir)
-    return scoring_ops.score_encounters(matrix(spark, data_dir), training.load_model(wh))
+    return scoring_ops.score_encounters(wh.read(training.MATRIX_TABLE), training.load_model(wh))
 
 
 def batch_score_predictions(spark, data_dir):
     """Scoring job: replace the stored predictions; returns the stored rows."""
     prepare_session(spark)
     wh = _trained_warehouse(spark, data_dir)
-    return jobs.batch_score_predictions(spark, wh, matrix=matrix(spark, data_dir))
+    return jobs.batch_score_predictions(spark, wh)
 
 
 def score_current_admissions(spark, data_dir):
