@@ -90,7 +90,7 @@ def test_scoring_reads_the_matrix_that_training_stored(spark, small_dir, tmp_pat
     monkeypatch.setattr(training, "load_model", lambda *_: model)
     monkeypatch.delattr(queries, "matrix")
     ids = {r[0] for r in m.select("Encounter_Id").collect()}
-    for query, copies in ((queries.score_encounters, 1), (queries.batch_score_predictions, 1)):
+    for query, copies in ((queries.score_encounters, 1), (queries.batch_score_predictions, 1), (queries.risk_score_drivers, 19)):
         scored = query(spark, small_dir)
         id_col = next(c for c in scored.columns if c.lower() == "encounter_id")
         found = [r[0] for r in scored.select(id_col).collect()]

@@ -325,7 +325,7 @@ def score_current_admissions(spark, data_dir):
 def risk_score_drivers(spark, data_dir):
     """Every visit's risk score with and without each of its features."""
     wh = _trained_warehouse(spark, data_dir)
-    return scoring_ops.risk_score_drivers(matrix(spark, data_dir), training.load_model(wh))
+    return scoring_ops.risk_score_drivers(wh.read(training.MATRIX_TABLE), training.load_model(wh))
 
 
 def temporal_backtest(spark, data_dir):
